@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dayclock.functions.timeparts import DAY_S
 from dayclock.operators.aggregates import SUMMARY_COLUMNS, summarise
-from dayclock.plans.readings import classified_readings
+from dayclock.plans.readings import classified_readings, classified_readings_sql
 
 HOUR_S = 3600
 
@@ -80,3 +80,33 @@ def closed_windows(spark: SparkSession, data_dir: str, size_s: int = DAY_S) -> D
     return windows.join(closing, "window_start_s").select(
         "sensor_id", "window_start", "window_end", "closing_seq",
         F.col("closing_seq").isNotNull().alias("closed"))
+
+
+# Reference SQL (DuckDB): per-window statistics of on-time readings in closed
+# windows, earliest arrival winning ties.
+_SUMMARY_SELECT = """
+SELECT sensor_id, window_start, window_end, count(*) AS n,
+       min(value) AS min_value, first(epoch_s ORDER BY value ASC, seq ASC) AS min_epoch_s,
+       max(value) AS max_value, first(epoch_s ORDER BY value DESC, seq ASC) AS max_epoch_s,
+       sum(value) AS sum_value, sum(value) / count(*) AS avg_value
+FROM readings WHERE NOT is_late AND closed
+GROUP BY sensor_id, window_start, window_end
+"""
+WINDOW_SUMMARY_SQL = classified_readings_sql(DAY_S) + _SUMMARY_SELECT
+HOURLY_WINDOW_SUMMARY_SQL = classified_readings_sql(HOUR_S) + _SUMMARY_SELECT
+WINDOW_SUMMARY_ALL_READINGS_SQL = classified_readings_sql(DAY_S) + """
+SELECT sensor_id, window_start, window_end, count(*) AS n,
+       min(value) AS min_value, first(epoch_s ORDER BY value ASC, seq ASC) AS min_epoch_s,
+       max(value) AS max_value, first(epoch_s ORDER BY value DESC, seq ASC) AS max_epoch_s,
+       sum(value) AS sum_value, sum(value) / count(*) AS avg_value,
+       count(*) FILTER (WHERE is_late) AS n_late
+FROM readings GROUP BY sensor_id, window_start, window_end
+"""
+CLOSED_WINDOWS_SQL = classified_readings_sql(DAY_S) + """
+SELECT *, closing_seq IS NOT NULL AS closed FROM (
+  SELECT w.sensor_id, w.window_start, w.window_end,
+         (SELECT min(seq) FROM readings r WHERE r.epoch_s >= w.window_end_s) AS closing_seq
+  FROM (SELECT DISTINCT sensor_id, window_start, window_end, window_end_s
+        FROM readings WHERE NOT is_late) w
+)
+"""

@@ -43,3 +43,55 @@ def classify(spark: SparkSession, messages: DataFrame, size_s: int = DAY_S,
 def classified_readings(spark: SparkSession, data_dir: str, size_s: int = DAY_S) -> DataFrame:
     """``classify`` over the sensor_messages table of ``data_dir``."""
     return classify(spark, tables.messages(spark, data_dir), size_s)
+
+
+# Reference SQL (DuckDB) for the classified readings: the same parse rules,
+# a single global running maximum in seq order as the clock, day windows and
+# lateness. Queries over the readings extend it with their own SELECT.
+CLASSIFIED_READINGS_SQL = r"""
+WITH parts AS (
+  SELECT seq, broker_ts, line, string_split(line, '|') AS f FROM sensor_messages
+), fields AS (
+  SELECT seq, broker_ts, line, len(f) AS nf, f[1] AS id,
+         regexp_replace(f[2], '^[\s\p{Cc}\p{Z}]+|[\s\p{Cc}\p{Z}]+$', '', 'g') AS ts_text,
+         regexp_replace(f[3], '^[\s\p{Cc}\p{Z}]+|[\s\p{Cc}\p{Z}]+$', '', 'g') AS v_text
+  FROM parts
+), typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(ts_text, '[+-]?[0-9]+') THEN TRY_CAST(ts_text AS BIGINT) END AS epoch,
+    CASE WHEN regexp_full_match(v_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+           THEN TRY_CAST(v_text AS DOUBLE)
+         WHEN regexp_full_match(lower(v_text), '[+-]?nan') THEN 'NaN'::DOUBLE
+         WHEN regexp_full_match(lower(v_text), '\+?inf(inity)?') THEN 'Infinity'::DOUBLE
+         WHEN regexp_full_match(lower(v_text), '-inf(inity)?') THEN '-Infinity'::DOUBLE
+    END AS val
+  FROM fields
+), parsed AS (
+  SELECT seq, broker_ts, line,
+    CASE WHEN line IS NULL OR nf < 3 THEN 'missing_field'
+         WHEN contains(id, ',') THEN 'bad_sensor_id'
+         WHEN epoch IS NULL THEN 'bad_timestamp'
+         WHEN val IS NULL THEN 'bad_value' END AS error,
+    id AS sensor_id, epoch AS epoch_s, val AS value
+  FROM typed
+), valid AS (
+  SELECT seq, broker_ts, sensor_id, epoch_s, value,
+         epoch_s - (((epoch_s % {size}) + {size}) % {size}) AS window_start_s
+  FROM parsed WHERE error IS NULL
+), clocked AS (
+  SELECT *, window_start_s + {size} AS window_end_s,
+         max(epoch_s) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock_s,
+         max(epoch_s) OVER () AS final_clock_s
+  FROM valid
+), readings AS (
+  SELECT *, coalesce(window_end_s <= clock_s, false) AS is_late,
+         window_end_s <= final_clock_s AS closed,
+         to_timestamp(window_start_s) AS window_start, to_timestamp(window_end_s) AS window_end
+  FROM clocked
+)
+"""
+
+
+def classified_readings_sql(size_s: int = DAY_S) -> str:
+    """The reference SQL prefix for windows of ``size_s`` seconds."""
+    return CLASSIFIED_READINGS_SQL.replace("{size}", str(int(size_s)))
