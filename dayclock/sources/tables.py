@@ -100,3 +100,14 @@ def panels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "series_requests")
+
+
+def stream_path(path: str) -> str:
+    """A file-stream source path for a table location.
+
+    The file stream source lists a folder or a glob, not a bare file, so the
+    last character becomes a one-character class: the pattern matches the
+    table whether it is a single parquet file or a folder of files.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
