@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dayclock.functions.timeparts import DAY_S
 from dayclock.operators.clock import attach_clock, bucket_width, seq_range
-from dayclock.operators.parse import parse_messages, valid_readings
+from dayclock.operators.parse import readings_of
 from dayclock.operators.windows import assign_windows, mark_closed, mark_late
 from dayclock.sources import tables
 
@@ -35,7 +35,7 @@ def classify(spark: SparkSession, messages: DataFrame, size_s: int = DAY_S,
     """
     if width is None:
         width = bucket_width(seq_range(messages.select("seq")), shuffle_parallelism(spark))
-    readings = valid_readings(parse_messages(messages))
+    readings = readings_of(messages)
     clocked = attach_clock(readings, width, seed)
     return mark_closed(mark_late(assign_windows(clocked, size_s)))
 
