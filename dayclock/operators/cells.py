@@ -94,3 +94,46 @@ def sensor_from_token(token: Column) -> Column:
     """Sensor id a request token names: ``sensor_`` then the token with every
     ``sensor`` removed (``sensor1`` and ``1`` give ``sensor_1``)."""
     return F.concat(F.lit("sensor_"), F.replace(token, F.lit("sensor"), F.lit("")))
+
+
+def number_sql(text: str) -> str:
+    """Reference SQL (DuckDB) reading ``text`` as a number as the readings do."""
+    t = f"regexp_replace({text}, '^[\\s\\p{{Cc}}\\p{{Z}}]+|[\\s\\p{{Cc}}\\p{{Z}}]+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"THEN TRY_CAST({t} AS DOUBLE) "
+        f"WHEN regexp_full_match(lower({t}), '[+-]?nan') THEN 'NaN'::DOUBLE "
+        f"WHEN regexp_full_match(lower({t}), '\\+?inf(inity)?') THEN 'Infinity'::DOUBLE "
+        f"WHEN regexp_full_match(lower({t}), '-inf(inity)?') THEN '-Infinity'::DOUBLE END"
+    )
+
+
+# Reference SQL (DuckDB) prefix: current cell versions, typed metric cells,
+# the late log and the number of row keys per table.
+STORE_SQL = f"""
+WITH cur AS (
+  SELECT table_name, row_key, qualifier, arg_max(cell_value, cell_ts) AS cell_value, max(cell_ts) AS cell_ts
+  FROM series_cells GROUP BY table_name, row_key, qualifier
+), keyed AS (
+  SELECT *, CASE WHEN starts_with(row_key, 'cf:') AND regexp_full_match(substr(row_key, 4), '[+-]?[0-9]+')
+                 THEN TRY_CAST(substr(row_key, 4) AS BIGINT) END AS epoch_s,
+         regexp_extract(table_name, '^(.+)_(max|min|avg|sum)_values$', 1) AS t_sensor,
+         regexp_extract(table_name, '^(.+)_(max|min|avg|sum)_values$', 2) AS t_metric
+  FROM cur
+), metric_cells AS (
+  SELECT t_sensor AS sensor_id, t_metric AS metric, epoch_s, cell_value AS value_text,
+         {number_sql('cell_value')} AS value,
+         DATE '1970-01-01' + CAST(floor(epoch_s / 86400) AS INTEGER) AS day
+  FROM keyed
+  WHERE starts_with(table_name, 'sensor_') AND t_metric <> '' AND qualifier = 'cf:' || t_metric || '_val'
+), late_log AS (
+  SELECT row_key, any_value(epoch_s) AS epoch_s,
+         max(cell_value) FILTER (WHERE qualifier = 'cf:sensor') AS sensor_id,
+         max(cell_value) FILTER (WHERE qualifier = 'cf:value') AS value
+  FROM keyed WHERE table_name = 'late_events' GROUP BY row_key
+), table_points AS (
+  SELECT table_name, count(DISTINCT row_key) AS n_points FROM series_cells GROUP BY table_name
+), as_of AS (
+  SELECT max(epoch_s) - (((max(epoch_s) % 86400) + 86400) % 86400) AS as_of_s FROM metric_cells
+)
+"""

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayclock.functions.text import json_object
+from dayclock.operators.cells import number_sql
 from dayclock.functions.timeparts import DAY_S, utc_day, utc_day_of, utc_text
 from dayclock.operators.cells import (
-    LATE_TABLE, METRICS, current_cells, late_log, metric_cells, sensor_from_token, series_table,
+    LATE_TABLE, METRICS, STORE_SQL, current_cells, late_log, metric_cells, sensor_from_token, series_table,
     table_points,
 )
 from dayclock.plans.series import _as_of_seconds
@@ -184,3 +185,75 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: int | None = None
                    .where(F.col("epoch_s").between(F.col("lo_s"), F.lit(now)))
                    .select("panel_id", "sensor_id", "epoch_s", number_text(F.col("value_text")).alias("value")))
     return series_points.unionByName(late_points)
+
+
+# Reference SQL (DuckDB) for the request and dashboard queries.
+_RESOLVED_SQL = STORE_SQL + r""", requests AS (
+  SELECT *,
+    CASE WHEN path = '/lateEvents' THEN 'late'
+         WHEN regexp_full_match(path, '/([^/]+)/([^/]+)') THEN 'series' END AS route,
+    regexp_extract(path, '^/([^/]+)/([^/]+)$', 1) AS token,
+    regexp_extract(path, '^/([^/]+)/([^/]+)$', 2) AS raw_metric
+  FROM series_requests
+), resolved AS (
+  SELECT *,
+    CASE WHEN route = 'series' THEN 'sensor_' || replace(token, 'sensor', '') END AS sensor_id,
+    CASE WHEN route = 'late' THEN 'late'
+         WHEN route = 'series' AND raw_metric IN ('max', 'min', 'avg', 'sum') THEN raw_metric END AS metric
+  FROM requests
+), looked_up AS (
+  SELECT r.*, p.n_points AS found_points,
+    CASE WHEN r.metric = 'late' THEN 'late_events'
+         WHEN r.metric IS NOT NULL THEN r.sensor_id || '_' || r.metric || '_values' END AS table_name
+  FROM resolved r LEFT JOIN table_points p
+    ON p.table_name = CASE WHEN r.metric = 'late' THEN 'late_events'
+                           WHEN r.metric IS NOT NULL THEN r.sensor_id || '_' || r.metric || '_values' END
+)
+"""
+SERIES_LOOKUP_SQL = _RESOLVED_SQL + """
+SELECT request_id, sensor_id, metric,
+       CASE WHEN metric IS NOT NULL THEN coalesce(found_points, 0) END AS n_points
+FROM looked_up
+"""
+API_REQUEST_STATS_SQL = _RESOLVED_SQL + """
+SELECT CAST(request_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       CASE WHEN route = 'late' THEN 'late'
+            WHEN route = 'series' AND metric IS NULL THEN 'unknown_metric'
+            WHEN route = 'series' AND found_points IS NULL THEN 'unknown_sensor'
+            WHEN route = 'series' THEN 'series' ELSE 'no_route' END AS outcome,
+       count(*) AS n
+FROM looked_up GROUP BY ALL
+"""
+TOP_REQUESTED_SERIES_SQL = _RESOLVED_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY n_requests DESC, sensor_id, metric) AS INTEGER) AS rank,
+       sensor_id, metric, n_requests
+FROM (SELECT sensor_id, metric, count(*) AS n_requests FROM looked_up
+      WHERE route = 'series' AND metric IS NOT NULL GROUP BY ALL)
+QUALIFY rank <= 20
+"""
+PANEL_TARGET_CHECK_SQL = STORE_SQL + """
+, tokens AS (
+  SELECT panel_id, metric, token, count(*) AS n_copies
+  FROM (SELECT panel_id, metric, unnest(targets) AS token FROM dashboard_panels
+        WHERE metric IN ('max', 'min', 'avg', 'sum'))
+  GROUP BY ALL
+)
+SELECT t.panel_id, t.token, 'sensor_' || replace(t.token, 'sensor', '') AS sensor_id,
+       coalesce(p.n_points, 0) AS n_points, CAST(t.n_copies AS INTEGER) AS n_copies
+FROM tokens t LEFT JOIN table_points p
+  ON p.table_name = 'sensor_' || replace(t.token, 'sensor', '') || '_' || t.metric || '_values'
+"""
+DASHBOARD_REFRESH_SQL = STORE_SQL + """
+, panel_series AS (
+  SELECT DISTINCT panel_id, metric, range_s, 'sensor_' || replace(token, 'sensor', '') AS sensor_id
+  FROM (SELECT panel_id, metric, range_s, unnest(targets) AS token FROM dashboard_panels
+        WHERE metric IN ('max', 'min', 'avg', 'sum'))
+)
+SELECT p.panel_id, m.sensor_id, m.epoch_s, m.value
+FROM panel_series p JOIN metric_cells m ON m.sensor_id = p.sensor_id AND m.metric = p.metric, as_of
+WHERE m.epoch_s BETWEEN as_of_s - p.range_s AND as_of_s
+UNION ALL
+SELECT p.panel_id, l.sensor_id, l.epoch_s, {number} AS value
+FROM dashboard_panels p JOIN late_log l ON true, as_of
+WHERE p.metric = 'late' AND l.epoch_s BETWEEN as_of_s - p.range_s AND as_of_s
+""".replace("{number}", number_sql("l.value"))

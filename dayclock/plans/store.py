@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayclock.operators.cells import current_cells
+from dayclock.operators.cells import STORE_SQL, current_cells, number_sql
+from dayclock.plans.feeds import FEED_CTES_SQL
 from dayclock.operators.upsert import (
     METRIC_KEY, feed_rows, last_write_wins, metric_writes, store_late_rows, store_metric_rows,
 )
@@ -48,3 +49,47 @@ def metric_upsert_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.select(
         *METRIC_KEY, "old_value", F.col("value").alias("new_value"),
         F.when(F.col("stored").isNull(), F.lit("new")).otherwise(F.lit("update")).alias("change"))
+
+
+# Reference SQL (DuckDB): stored values, then feed writes applied in
+# feed_offset order, the last write per key winning.
+_LOADED_SQL = STORE_SQL + ", " + FEED_CTES_SQL + """
+, feed_writes AS (
+  SELECT sensor_id, metric, epoch_s, value, 1 AS src, feed_offset FROM feed
+  WHERE error IS NULL AND topic IN ('max', 'min', 'sum', 'avg')
+    AND sensor_id IN (SELECT sensor_id FROM sensor_roster WHERE sensor_id IS NOT NULL)
+), stored AS (
+  SELECT sensor_id, metric, epoch_s, arg_max(value, value) AS value FROM metric_cells GROUP BY ALL
+), writes AS (
+  SELECT sensor_id, metric, epoch_s, value, 0 AS src, NULL::BIGINT AS feed_offset FROM stored
+  UNION ALL SELECT * FROM feed_writes
+), after_load AS (
+  SELECT sensor_id, metric, epoch_s,
+         arg_max(value, (src, coalesce(feed_offset, -9223372036854775808))) AS value
+  FROM writes GROUP BY ALL
+), late_writes AS (
+  SELECT epoch_s, sensor_id, {late_number} AS value, 0 AS src, NULL::BIGINT AS feed_offset FROM late_log
+  UNION ALL
+  SELECT epoch_s, sensor_id, value, 1, feed_offset FROM feed WHERE topic = 'late' AND error IS NULL
+), late_after_load AS (
+  SELECT epoch_s,
+         arg_max({'s': sensor_id, 'v': value}, (src, coalesce(feed_offset, -9223372036854775808))) AS w
+  FROM late_writes GROUP BY epoch_s
+)
+""".replace("{late_number}", number_sql("value"))
+UPSERT_METRICS_SQL = _LOADED_SQL + """
+SELECT sensor_id, metric, epoch_s, value,
+       DATE '1970-01-01' + CAST(floor(epoch_s / 86400) AS INTEGER) AS day
+FROM after_load
+"""
+UPSERT_LATE_EVENTS_SQL = _LOADED_SQL + """
+SELECT epoch_s, w.s AS sensor_id, w.v AS value,
+       DATE '1970-01-01' + CAST(floor(epoch_s / 86400) AS INTEGER) AS day
+FROM late_after_load
+"""
+METRIC_UPSERT_DIFF_SQL = _LOADED_SQL + """
+SELECT a.sensor_id, a.metric, a.epoch_s, s.value AS old_value, a.value AS new_value,
+       CASE WHEN s.epoch_s IS NULL THEN 'new' ELSE 'update' END AS change
+FROM after_load a LEFT JOIN stored s USING (sensor_id, metric, epoch_s)
+WHERE s.epoch_s IS NULL OR a.value IS DISTINCT FROM s.value
+"""

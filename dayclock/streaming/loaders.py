@@ -58,9 +58,12 @@ class PartitionedUpsert:
                 if f.name not in self.key and f.name not in ("src", "feed_offset")]
 
     def seed(self, rows: DataFrame) -> None:
-        """Create the table from an initial set of writes (the store export)."""
-        merged = last_write_wins(rows, self.key, self.payload)
-        overwrite_partitions(merged.select(*self.schema.fieldNames()), self.table_dir, self.partitions)
+        """Merge an initial set of writes (the store export) into the table.
+
+        A merge, not an overwrite: rows already loaded from the feed carry a
+        greater write order and survive, so seeding again changes nothing.
+        """
+        self.merge(rows.select(*self.schema.fieldNames()), batch_id=-1)
 
     def merge(self, writes: DataFrame, batch_id: int) -> None:
         """Merge one batch of writes into the partitions it touches."""
