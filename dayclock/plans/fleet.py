@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dayclock.functions.timeparts import DAY_S, utc_day
 from dayclock.operators.aggregates import high_key, low_key
 from dayclock.plans.daily import closed_on_time, window_summary
-from dayclock.plans.readings import classified_readings
+from dayclock.plans.readings import classified_readings, classified_readings_sql
 from dayclock.sources import tables
 
 
@@ -235,4 +235,106 @@ def approx_distinct_sensors_daily(spark: SparkSession, data_dir: str, lg_k: int
     readings = parse_readings(spark, data_dir)
     return readings.groupBy(utc_day(F.col("epoch_s")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", lg_k)).alias("n_sensors"))
+        # The sketch skips empty strings, and the empty id is a valid sensor:
+        # prefix every id so distinct ids stay distinct and none is empty.
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col("sensor_id")), lg_k))
+        .alias("n_sensors"))
+
+
+# Reference SQL (DuckDB) for the fleet analytics.
+_R = classified_readings_sql()
+_DAY = "DATE '1970-01-01' + CAST(floor(window_start_s / 86400) AS INTEGER)"
+_CLOSED_ON_TIME = "FROM readings WHERE NOT is_late AND closed"
+FLEET_DAILY_SUMMARY_SQL = _R + f"""
+SELECT {_DAY} AS day, bool_or(closed) AS closed, count(DISTINCT sensor_id) AS n_sensors,
+       count(*) AS n_readings, count(*) FILTER (WHERE is_late) AS n_late,
+       avg(value) FILTER (WHERE NOT is_late) AS avg_value
+FROM readings GROUP BY window_start_s
+"""
+FLEET_DAILY_EXTREMES_SQL = _R + f"""
+SELECT {_DAY} AS day,
+       first(sensor_id ORDER BY value DESC, seq) AS max_sensor_id,
+       first(epoch_s ORDER BY value DESC, seq) AS max_epoch_s, max(value) AS max_value,
+       first(sensor_id ORDER BY value ASC, seq) AS min_sensor_id,
+       first(epoch_s ORDER BY value ASC, seq) AS min_epoch_s, min(value) AS min_value
+{_CLOSED_ON_TIME} GROUP BY window_start_s
+"""
+_DAILY = _R + f""", daily AS (
+  SELECT sensor_id, window_start_s, window_start_s // 86400 AS day_n, count(*) AS n,
+         sum(value) AS sum_value, sum(value) / count(*) AS avg_value, max(value) AS max_value
+  {_CLOSED_ON_TIME} GROUP BY sensor_id, window_start_s
+)
+"""
+TOP_SENSORS_DAILY_MAX_SQL = _DAILY + f"""
+SELECT {_DAY} AS day, CAST(rank AS INTEGER) AS rank, sensor_id, max_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start_s ORDER BY max_value DESC, sensor_id) AS rank
+  FROM daily) WHERE rank <= 10
+"""
+ROLLING_7DAY_AVG_SQL = _DAILY + """
+SELECT d.sensor_id, DATE '1970-01-01' + CAST(d.day_n AS INTEGER) AS day, sum(w.n) AS n_7d,
+       sum(w.sum_value) / sum(w.n) AS avg_7d
+FROM daily d JOIN daily w ON w.sensor_id = d.sensor_id AND w.day_n BETWEEN d.day_n - 6 AND d.day_n
+GROUP BY d.sensor_id, d.day_n
+"""
+DAY_OVER_DAY_CHANGE_SQL = _DAILY + """
+SELECT d.sensor_id, DATE '1970-01-01' + CAST(d.day_n AS INTEGER) AS day, d.avg_value,
+       p.avg_value AS prev_avg_value, d.avg_value - p.avg_value AS change
+FROM daily d JOIN daily p ON p.sensor_id = d.sensor_id AND p.day_n = d.day_n - 1
+"""
+VALUE_HISTOGRAM_DAILY_SQL = _R + f"""
+SELECT {_DAY} AS day, floor(value) AS bin_low, count(*) AS n
+{_CLOSED_ON_TIME} AND isfinite(value) GROUP BY window_start_s, floor(value)
+"""
+READING_ZSCORE_OUTLIERS_SQL = _R + f"""
+, w AS (
+  SELECT sensor_id, window_start_s, count(*) AS n, avg(value) AS m, stddev_pop(value) AS s,
+         bool_and(isfinite(value)) AS all_finite
+  {_CLOSED_ON_TIME} GROUP BY sensor_id, window_start_s
+)
+SELECT r.seq, r.sensor_id, r.window_start, r.value, (r.value - w.m) / w.s AS zscore
+FROM readings r JOIN w USING (sensor_id, window_start_s)
+WHERE NOT r.is_late AND r.closed AND w.n >= 2 AND w.all_finite AND w.s > 0
+  AND abs(r.value - w.m) > 3 * w.s
+"""
+SITE_DAILY_SUMMARY_SQL = _R + f"""
+SELECT o.site, {_DAY} AS day, count(DISTINCT r.sensor_id) AS n_sensors, count(*) AS n,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS avg_value
+FROM readings r JOIN sensor_roster o USING (sensor_id)
+WHERE NOT is_late AND closed GROUP BY o.site, window_start_s
+"""
+LATE_RATE_DAILY_SQL = _R + f"""
+SELECT sensor_id, {_DAY} AS day, count(*) AS n_readings, count(*) FILTER (WHERE is_late) AS n_late,
+       count(*) FILTER (WHERE is_late) / count(*) AS late_share
+FROM readings GROUP BY sensor_id, window_start_s
+"""
+SILENT_SENSORS_DAILY_SQL = _R + f"""
+, present AS (SELECT DISTINCT sensor_id, {_DAY} AS day FROM readings WHERE NOT is_late),
+days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM present)
+SELECT o.sensor_id, d.day FROM sensor_roster o, days d
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.sensor_id = o.sensor_id AND p.day = d.day)
+"""
+SENSOR_COVERAGE_SQL = _R + """
+, stats AS (SELECT sensor_id, count(*) AS n, count(*) FILTER (WHERE is_late) AS n_late,
+                   min(epoch_s) AS first_s, max(epoch_s) AS last_s FROM readings GROUP BY sensor_id)
+SELECT coalesce(s.sensor_id, o.sensor_id) AS sensor_id, o.sensor_id IS NOT NULL AS on_roster,
+       coalesce(s.n, 0) AS n_readings, coalesce(s.n_late, 0) AS n_late,
+       s.first_s AS first_epoch_s, s.last_s AS last_epoch_s
+FROM stats s FULL OUTER JOIN sensor_roster o ON o.sensor_id = s.sensor_id
+"""
+LATEST_READING_PER_SENSOR_SQL = _R + """
+SELECT sensor_id, arg_max(seq, (epoch_s, seq)) AS seq, max(epoch_s) AS epoch_s,
+       arg_max(value, (epoch_s, seq)) AS value, arg_max(is_late, (epoch_s, seq)) AS is_late
+FROM readings GROUP BY sensor_id
+"""
+RETIRED_SENSOR_READINGS_SQL = _R + """
+SELECT r.seq, r.sensor_id, make_timestamp(r.epoch_s * 1000000) AS event_time, r.value,
+       CASE WHEN make_timestamptz(r.epoch_s * 1000000) >= o.retired_ts THEN 'retired'
+            ELSE 'not_installed' END AS reason
+FROM readings r JOIN sensor_roster o USING (sensor_id)
+WHERE make_timestamptz(r.epoch_s * 1000000) >= o.retired_ts
+   OR make_timestamptz(r.epoch_s * 1000000) < o.installed_ts
+"""
+APPROX_DISTINCT_SENSORS_DAILY_SQL = _R + f"""
+SELECT {_DAY} AS day, count(*) AS n_readings, count(DISTINCT sensor_id) AS n_sensors
+FROM readings GROUP BY window_start_s
+"""

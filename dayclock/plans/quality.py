@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dayclock.functions.timeparts import utc_day, utc_day_of, whole_seconds
 from dayclock.operators.parse import parse_messages
-from dayclock.plans.readings import classified_readings
+from dayclock.plans.readings import CLASSIFIED_READINGS_SQL, classified_readings, classified_readings_sql
 from dayclock.sources import tables
 
 
@@ -81,3 +81,38 @@ def sensor_gaps(spark: SparkSession, data_dir: str, gap_s: int = 1800, bucket_s:
         F.col("first_s").alias("gap_end_s"))
     gaps = inner.unionByName(across).withColumn("gap_s", F.col("gap_end_s") - F.col("gap_start_s"))
     return gaps.where(F.col("gap_s") > gap_s).select("sensor_id", "gap_start_s", "gap_end_s", "gap_s")
+
+
+# Reference SQL (DuckDB) for the quality checks.
+_PARSED = CLASSIFIED_READINGS_SQL.split("), valid AS (")[0] + ")\n"
+REJECT_REASONS_DAILY_SQL = _PARSED + """
+SELECT day, error, n, n / sum(n) OVER (PARTITION BY day) AS share FROM (
+  SELECT CAST(broker_ts AT TIME ZONE 'UTC' AS DATE) AS day, error, count(*) AS n
+  FROM parsed GROUP BY ALL) QUALIFY error IS NOT NULL
+"""
+_LAGGED = _PARSED + """, lagged AS (
+  SELECT *, CAST(floor(epoch_us(broker_ts) / 1000000) AS BIGINT) - epoch_s AS lag_s,
+         DATE '1970-01-01' + CAST(floor(epoch_s / 86400) AS INTEGER) AS event_day
+  FROM parsed WHERE error IS NULL
+)
+"""
+INGEST_LAG_STATS_SQL = _LAGGED + """
+SELECT sensor_id, event_day AS day, count(*) AS n, min(lag_s) AS min_lag_s, max(lag_s) AS max_lag_s,
+       avg(lag_s) AS avg_lag_s
+FROM lagged GROUP BY sensor_id, event_day
+"""
+DUPLICATE_READINGS_SQL = _PARSED + """
+SELECT sensor_id, epoch_s, value, n_copies, first_seq, last_seq FROM (
+  SELECT sensor_id, epoch_s, CASE WHEN value = 0 THEN 0.0 ELSE value END AS value,
+         count(*) AS n_copies, min(seq) AS first_seq, max(seq) AS last_seq
+  FROM parsed WHERE error IS NULL
+  GROUP BY sensor_id, epoch_s, CASE WHEN value = 0 THEN 0.0 ELSE value END
+) WHERE n_copies >= 2
+"""
+SENSOR_GAPS_SQL = classified_readings_sql() + """
+SELECT sensor_id, gap_start_s, gap_end_s, gap_end_s - gap_start_s AS gap_s FROM (
+  SELECT sensor_id, lag(epoch_s) OVER (PARTITION BY sensor_id ORDER BY epoch_s) AS gap_start_s,
+         epoch_s AS gap_end_s
+  FROM (SELECT DISTINCT sensor_id, epoch_s FROM readings WHERE NOT is_late)
+) WHERE gap_end_s - gap_start_s > 1800
+"""

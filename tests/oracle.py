@@ -62,8 +62,12 @@ def assert_same_rows(spark_df, expected: Result, key: list[str], rel: float = 1e
     got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
     exp = [tuple(_norm(r[i]) for i in pick) for r in expected.rows]
     kidx = [columns.index(k) for k in key]
-    got_rows = {tuple(r[i] for i in kidx): r for r in got}
-    exp_rows = {tuple(r[i] for i in kidx): r for r in exp}
+
+    def key_of(r):
+        return tuple("NaN" if isinstance(r[i], float) and math.isnan(r[i]) else r[i] for i in kidx)
+
+    got_rows = {key_of(r): r for r in got}
+    exp_rows = {key_of(r): r for r in exp}
     assert len(got_rows) == len(got), "duplicate keys in result"
     assert len(exp_rows) == len(exp), "duplicate keys in reference"
     assert set(got_rows) == set(exp_rows), (
