@@ -110,3 +110,7 @@ SELECT *, closing_seq IS NOT NULL AS closed FROM (
         FROM readings WHERE NOT is_late) w
 )
 """
+WINDOW_MAX_SQL = f"SELECT sensor_id, window_start, max_value, max_epoch_s FROM ({WINDOW_SUMMARY_SQL})"
+WINDOW_MIN_SQL = f"SELECT sensor_id, window_start, min_value, min_epoch_s FROM ({WINDOW_SUMMARY_SQL})"
+WINDOW_SUM_SQL = f"SELECT sensor_id, window_start, n, sum_value FROM ({WINDOW_SUMMARY_SQL})"
+WINDOW_AVG_SQL = f"SELECT sensor_id, window_start, n, avg_value FROM ({WINDOW_SUMMARY_SQL})"
