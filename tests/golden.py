@@ -1,5 +1,7 @@
 """A small hand-made message stream with known answers.
 
+All readings here are made up for the tests.
+
 Days start at 1647388800 (2022-03-16 UTC), 1647475200 and 1647561600. The
 rows exercise window boundaries, ties, the shared clock, a sensor's first
 row being late, and exact duplicates.
