@@ -20,16 +20,21 @@ def assign_windows(readings: DataFrame, size_s: int = DAY_S) -> DataFrame:
     )
 
 
-def mark_late(clocked: DataFrame) -> DataFrame:
+def _deadline(delay_s: int):
+    return F.col("window_end_s") + F.lit(int(delay_s)) if delay_s else F.col("window_end_s")
+
+
+def mark_late(clocked: DataFrame, delay_s: int = 0) -> DataFrame:
     """Add ``is_late``: the reading's window had closed when it arrived,
-    i.e. ``clock_s`` is not null and ``window_end_s <= clock_s``."""
+    i.e. ``clock_s`` is not null and ``window_end_s + delay_s <= clock_s``."""
     return clocked.withColumn(
-        "is_late", F.coalesce(F.col("window_end_s") <= F.col("clock_s"), F.lit(False))
+        "is_late", F.coalesce(_deadline(delay_s) <= F.col("clock_s"), F.lit(False))
     )
 
 
-def mark_closed(df: DataFrame, clock_col: str = "final_clock_s") -> DataFrame:
-    """Add ``closed``: some valid reading has reached the window's end."""
+def mark_closed(df: DataFrame, clock_col: str = "final_clock_s", delay_s: int = 0) -> DataFrame:
+    """Add ``closed``: some valid reading has reached the window's end (plus
+    the delay)."""
     return df.withColumn(
-        "closed", F.coalesce(F.col("window_end_s") <= F.col(clock_col), F.lit(False))
+        "closed", F.coalesce(_deadline(delay_s) <= F.col(clock_col), F.lit(False))
     )

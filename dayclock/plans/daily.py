@@ -17,16 +17,34 @@ from dayclock.plans.readings import classified_readings, classified_readings_sql
 HOUR_S = 3600
 
 
-def closed_on_time(spark: SparkSession, data_dir: str, size_s: int = DAY_S) -> DataFrame:
-    """On-time readings of closed windows, the input of every daily statistic."""
-    readings = classified_readings(spark, data_dir, size_s)
-    return readings.where(~F.col("is_late") & F.col("closed"))
+def closed_on_time(spark: SparkSession, data_dir: str, size_s: int = DAY_S,
+                   include_open: bool = False, delay_s: int = 0) -> DataFrame:
+    """On-time readings of closed windows, the input of every daily statistic.
+
+    ``include_open`` also keeps the windows still open at the end of the
+    input (flushing a finished data set).
+    """
+    readings = classified_readings(spark, data_dir, size_s, delay_s)
+    on_time = readings.where(~F.col("is_late"))
+    return on_time if include_open else on_time.where(F.col("closed"))
 
 
-def window_summary(spark: SparkSession, data_dir: str, size_s: int = DAY_S) -> DataFrame:
+def window_summary(spark: SparkSession, data_dir: str, size_s: int = DAY_S,
+                   include_open: bool = False, delay_s: int = 0) -> DataFrame:
     """Per sensor and closed window: n, lowest and highest reading with their
     seconds (earliest arrival wins ties), sum and mean."""
-    return summarise(closed_on_time(spark, data_dir, size_s), size_s).select(*SUMMARY_COLUMNS)
+    readings = closed_on_time(spark, data_dir, size_s, include_open, delay_s)
+    return summarise(readings, size_s).select(*SUMMARY_COLUMNS)
+
+
+def window_summary_with_delay(spark: SparkSession, data_dir: str, delay_s: int = 600) -> DataFrame:
+    """Daily statistics with a watermark delay: a window closes, and readings
+    of it turn late, only once the clock passes its end by ``delay_s``.
+
+    A sensor whose clock runs ahead (here up to ten minutes) then cannot close
+    the day for the whole fleet early.
+    """
+    return window_summary(spark, data_dir, DAY_S, delay_s=delay_s)
 
 
 def hourly_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +132,7 @@ WINDOW_MAX_SQL = f"SELECT sensor_id, window_start, max_value, max_epoch_s FROM (
 WINDOW_MIN_SQL = f"SELECT sensor_id, window_start, min_value, min_epoch_s FROM ({WINDOW_SUMMARY_SQL})"
 WINDOW_SUM_SQL = f"SELECT sensor_id, window_start, n, sum_value FROM ({WINDOW_SUMMARY_SQL})"
 WINDOW_AVG_SQL = f"SELECT sensor_id, window_start, n, avg_value FROM ({WINDOW_SUMMARY_SQL})"
+WINDOW_SUMMARY_WITH_DELAY_SQL = WINDOW_SUMMARY_SQL.replace(
+    "coalesce(window_end_s <= clock_s, false) AS is_late",
+    "coalesce(window_end_s + 600 <= clock_s, false) AS is_late").replace(
+    "window_end_s <= final_clock_s AS closed", "window_end_s + 600 <= final_clock_s AS closed")

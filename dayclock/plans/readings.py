@@ -26,23 +26,26 @@ def shuffle_parallelism(spark: SparkSession) -> int:
 
 
 def classify(spark: SparkSession, messages: DataFrame, size_s: int = DAY_S,
-             width: int | None = None, seed: int | None = None) -> DataFrame:
+             width: int | None = None, seed: int | None = None, delay_s: int = 0) -> DataFrame:
     """Valid readings of ``messages`` with clock_s, final_clock_s, window
     columns, is_late and closed.
 
     ``width`` is the clock's bucket width in seq units; by default it is
-    chosen from the seq range so the bucket table stays small.
+    chosen from the seq range so the bucket table stays small. ``delay_s``
+    is a watermark delay: a window closes once the clock reaches its end
+    plus the delay.
     """
     if width is None:
         width = bucket_width(seq_range(messages.select("seq")), shuffle_parallelism(spark))
     readings = readings_of(messages)
     clocked = attach_clock(readings, width, seed)
-    return mark_closed(mark_late(assign_windows(clocked, size_s)))
+    return mark_closed(mark_late(assign_windows(clocked, size_s), delay_s), delay_s=delay_s)
 
 
-def classified_readings(spark: SparkSession, data_dir: str, size_s: int = DAY_S) -> DataFrame:
+def classified_readings(spark: SparkSession, data_dir: str, size_s: int = DAY_S,
+                        delay_s: int = 0) -> DataFrame:
     """``classify`` over the sensor_messages table of ``data_dir``."""
-    return classify(spark, tables.messages(spark, data_dir), size_s)
+    return classify(spark, tables.messages(spark, data_dir), size_s, delay_s=delay_s)
 
 
 # Reference SQL (DuckDB) for the classified readings: the same parse rules,

@@ -33,6 +33,16 @@ def upsert_late_events(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read().select("epoch_s", "sensor_id", "value", "day")
 
 
+def late_log_by_sensor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the late feed into a late log keyed by sensor and second, so late
+    readings of different sensors in the same second are all kept."""
+    out_dir = out_dir or run_folder(spark, "late_log_by_sensor")
+    store = store_late_rows(current_cells(tables.series_cells(spark, data_dir)))
+    table = load_late_feed(spark, tables.table_path(data_dir, "result_lines"), out_dir, store,
+                           key=("sensor_id", "epoch_s"))
+    return table.read().select("sensor_id", "epoch_s", "value", "day")
+
+
 def metric_upsert_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading the metric feeds would change: new keys and changed values.
 
@@ -93,3 +103,9 @@ SELECT a.sensor_id, a.metric, a.epoch_s, s.value AS old_value, a.value AS new_va
 FROM after_load a LEFT JOIN stored s USING (sensor_id, metric, epoch_s)
 WHERE s.epoch_s IS NULL OR a.value IS DISTINCT FROM s.value
 """
+LATE_LOG_BY_SENSOR_SQL = _LOADED_SQL + """
+SELECT sensor_id, epoch_s,
+       arg_max(value, (src, coalesce(feed_offset, -9223372036854775808))) AS value,
+       DATE '1970-01-01' + CAST(floor(epoch_s / 86400) AS INTEGER) AS day
+FROM late_writes GROUP BY sensor_id, epoch_s
+"""

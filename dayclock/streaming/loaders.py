@@ -115,10 +115,16 @@ def load_metric_feeds(spark: SparkSession, feed_path: str, roster: DataFrame, ou
 
 
 def load_late_feed(spark: SparkSession, feed_path: str, out_dir: str,
-                   store_rows: DataFrame | None = None) -> PartitionedUpsert:
-    """Load the late feed into ``out_dir/late_log``, keyed by second alone."""
+                   store_rows: DataFrame | None = None, key: tuple[str, ...] = ("epoch_s",),
+                   ) -> PartitionedUpsert:
+    """Load the late feed into ``out_dir/late_log``.
+
+    Keyed by the second alone by default, so a later late reading in the same
+    second replaces the earlier one whichever sensor it names; with
+    ``key=("sensor_id", "epoch_s")`` every sensor's late readings are kept.
+    """
     table = PartitionedUpsert(spark, f"{out_dir}/late_log", f"{out_dir}/_staging/late_log",
-                              LATE_TABLE, ["epoch_s"], ["day"])
+                              LATE_TABLE, list(key), ["day"])
     if store_rows is not None:
         table.seed(store_rows)
 
