@@ -30,13 +30,15 @@ def high_key() -> Column:
     return F.struct(F.col("value").alias("v"), (-F.col("seq")).alias("o"), F.col("epoch_s").alias("t"))
 
 
-def partial_states(readings: DataFrame, keys: list[str]) -> DataFrame:
-    """One partial state per group of ``keys``: n, sum, lo, hi."""
+def partial_states(readings: DataFrame, keys: list[str], extra: list[Column] = ()) -> DataFrame:
+    """One partial state per group of ``keys``: n, sum, lo, hi (and ``extra``
+    aggregates computed in the same pass)."""
     return readings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("value").alias("sum"),
         F.min(low_key()).alias("lo"),
         F.max(high_key()).alias("hi"),
+        *extra,
     )
 
 
@@ -72,12 +74,14 @@ def with_window_times(df: DataFrame, size_s: int) -> DataFrame:
     )
 
 
-def summarise(readings: DataFrame, size_s: int) -> DataFrame:
+def summarise(readings: DataFrame, size_s: int, extra: list[Column] = ()) -> DataFrame:
     """Statistics per sensor and window over ``readings`` in one pass.
 
     ``readings`` need sensor_id, window_start_s, seq, epoch_s and value. The
     aggregation has a map-side partial stage, so a hot sensor sends one
     state per task and window through the shuffle, not its readings.
     """
-    states = partial_states(readings, ["sensor_id", "window_start_s"])
-    return with_window_times(states.select("sensor_id", "window_start_s", *finish_states()), size_s)
+    states = partial_states(readings, ["sensor_id", "window_start_s"], list(extra))
+    names = [c for c in states.columns if c not in ("sensor_id", "window_start_s", "n", "sum", "lo", "hi")]
+    finished = states.select("sensor_id", "window_start_s", *finish_states(), *names)
+    return with_window_times(finished, size_s)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from dayclock.functions.text import json_object
 from dayclock.operators.cells import number_sql
-from dayclock.functions.timeparts import DAY_S, utc_day, utc_day_of, utc_text
+from dayclock.functions.numbers import number_text
+from dayclock.functions.timeparts import utc_day, utc_day_of, utc_text
 from dayclock.operators.cells import (
     LATE_TABLE, METRICS, STORE_SQL, current_cells, late_log, metric_cells, sensor_from_token, series_table,
     table_points,
@@ -180,7 +181,6 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: int | None = None
     late_panels = _panel_days(panels.where(F.col("metric") == "late").select("panel_id", "range_s"), now)
     late_rows = late_log(current).select(
         "epoch_s", "sensor_id", F.col("value").alias("value_text"), utc_day(F.col("epoch_s")).alias("day"))
-    from dayclock.functions.numbers import number_text
     late_points = (late_panels.join(late_rows, "day")
                    .where(F.col("epoch_s").between(F.col("lo_s"), F.lit(now)))
                    .select("panel_id", "sensor_id", "epoch_s", number_text(F.col("value_text")).alias("value")))

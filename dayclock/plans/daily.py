@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayclock.functions.timeparts import DAY_S
+from dayclock.functions.timeparts import DAY_S, window_start_s
+from dayclock.operators.parse import readings_of
+from dayclock.sources import tables
 from dayclock.operators.aggregates import SUMMARY_COLUMNS, summarise
-from dayclock.plans.readings import classified_readings, classified_readings_sql
+from dayclock.plans.readings import classified_readings, classified_readings_sql, classify
 
 HOUR_S = 3600
 
@@ -76,20 +78,21 @@ def window_summary_all_readings(spark: SparkSession, data_dir: str) -> DataFrame
     """Daily statistics over all valid readings, late ones included, open
     windows too, with n_late: what lateness left out."""
     readings = classified_readings(spark, data_dir)
-    stats = summarise(readings, DAY_S)
-    late = readings.groupBy("sensor_id", "window_start_s").agg(
-        F.sum(F.col("is_late").cast("bigint")).alias("n_late"))
-    # Both sides aggregate the same readings on the same keys.
-    return stats.join(late, ["sensor_id", "window_start_s"]).select(*SUMMARY_COLUMNS, "n_late")
+    n_late = F.sum(F.col("is_late").cast("bigint")).alias("n_late")
+    return summarise(readings, DAY_S, [n_late]).select(*SUMMARY_COLUMNS, "n_late")
 
 
 def closed_windows(spark: SparkSession, data_dir: str, size_s: int = DAY_S) -> DataFrame:
     """When each per-sensor window closes: the smallest seq of a valid reading
     of any sensor at or after its end (null while open)."""
-    readings = classified_readings(spark, data_dir, size_s)
-    # First arrival per window start, then the smallest over all later
-    # windows: a range frame over the (small) table of distinct windows.
-    first_arrival = readings.groupBy("window_start_s").agg(F.min("seq").alias("first_seq"))
+    messages = tables.messages(spark, data_dir)
+    readings = classify(spark, messages, size_s)
+    # The closing arrival needs no clock: the first arrival per window start,
+    # then the smallest over all later windows, a range frame over the small
+    # table of distinct windows.
+    first_arrival = (readings_of(messages)
+                     .withColumn("window_start_s", window_start_s(F.col("epoch_s"), size_s))
+                     .groupBy("window_start_s").agg(F.min("seq").alias("first_seq")))
     from_end = Window.orderBy("window_start_s").rangeBetween(size_s, Window.unboundedFollowing)
     closing = first_arrival.select(
         "window_start_s", F.min("first_seq").over(from_end).alias("closing_seq"))

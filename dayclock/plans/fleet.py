@@ -9,6 +9,7 @@ from dayclock.functions.timeparts import DAY_S, utc_day
 from dayclock.operators.aggregates import high_key, low_key
 from dayclock.plans.daily import closed_on_time, window_summary
 from dayclock.plans.readings import classified_readings, classified_readings_sql
+from dayclock.plans.readings_views import parse_readings
 from dayclock.sources import tables
 
 
@@ -120,16 +121,24 @@ def reading_zscore_outliers(spark: SparkSession, data_dir: str, threshold: float
 
 
 def site_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily on-time statistics per site, registered sensors only."""
+    """Daily on-time statistics per site, registered sensors only.
+
+    Readings are first reduced to one row per sensor and day, and only that
+    small table meets the roster: the join never sees raw readings, so a
+    large roster or a hot sensor does not skew it.
+    """
     readings = closed_on_time(spark, data_dir)
+    per_sensor = readings.groupBy("sensor_id", "window_start_s").agg(
+        F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi"),
+        F.sum("value").alias("total"))
     roster = tables.roster(spark, data_dir).select("sensor_id", "site")
-    joined = readings.join(roster, "sensor_id")
+    joined = per_sensor.join(roster, "sensor_id")
     return joined.groupBy("site", "window_start_s").agg(
-        F.countDistinct("sensor_id").alias("n_sensors"),
-        F.count(F.lit(1)).alias("n"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.avg("value").alias("avg_value"),
+        F.count(F.lit(1)).alias("n_sensors"),
+        F.sum("n").alias("n"),
+        F.min("lo").alias("min_value"),
+        F.max("hi").alias("max_value"),
+        (F.sum("total") / F.sum("n")).alias("avg_value"),
     ).select("site", _day(), "n_sensors", "n", "min_value", "max_value", "avg_value")
 
 
@@ -189,7 +198,6 @@ def latest_reading_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 def retired_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of registered sensors stamped at or after retirement or
     before installation."""
-    from dayclock.plans.readings_views import parse_readings
     readings = parse_readings(spark, data_dir)
     roster = tables.roster(spark, data_dir).select("sensor_id", "installed_ts", "retired_ts")
     joined = readings.join(roster, "sensor_id")
@@ -231,7 +239,6 @@ def approx_distinct_sensors_daily(spark: SparkSession, data_dir: str, lg_k: int
     HLL sketches merge across tasks; at small cardinalities they keep exact
     lists, so few sensors are counted exactly.
     """
-    from dayclock.plans.readings_views import parse_readings
     readings = parse_readings(spark, data_dir)
     return readings.groupBy(utc_day(F.col("epoch_s")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_readings"),

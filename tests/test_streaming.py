@@ -4,7 +4,6 @@ after a failure without losing or repeating output."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
