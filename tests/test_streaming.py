@@ -84,3 +84,17 @@ def test_ingest_lands_every_row_once_across_restarts(spark, tmp_path):
     landed = land_messages(spark, source, out, max_files_per_trigger=1)
     seqs = [r.seq for r in landed.collect()]
     assert sorted(seqs) == list(range(13))
+
+
+def test_native_watermark_equals_exact_mode_on_in_order_input(spark, tmp_path):
+    from dayclock.plans import daily
+    from tests.oracle import assert_same_rows, Result
+    # In-order readings over four days, made up for the test.
+    rows = [(i, s, golden.DAY1 + i * 3600 + (i % 3), float(i % 17) - 3.0, False)
+            for i, s in enumerate(["sensor_1", "sensor_2", "sensor_3"] * 33)]
+    data_dir = golden.write_messages(str(tmp_path / "in"), rows=rows)
+    native = jobs.native_watermark_windows(spark, data_dir, out_dir=str(tmp_path / "native"))
+    exact = daily.window_summary(spark, data_dir)
+    assert exact.count() > 0
+    assert_same_rows(native, Result(exact.columns, [tuple(r) for r in exact.collect()]),
+                     ["sensor_id", "window_start"])
