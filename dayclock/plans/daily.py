@@ -105,7 +105,7 @@ def closed_windows(spark: SparkSession, data_dir: str, size_s: int = DAY_S) -> D
 
 # Reference SQL (DuckDB): per-window statistics of on-time readings in closed
 # windows, earliest arrival winning ties.
-_SUMMARY_SELECT = """
+SUMMARY_SELECT_SQL = """
 SELECT sensor_id, window_start, window_end, count(*) AS n,
        min(value) AS min_value, first(epoch_s ORDER BY value ASC, seq ASC) AS min_epoch_s,
        max(value) AS max_value, first(epoch_s ORDER BY value DESC, seq ASC) AS max_epoch_s,
@@ -113,8 +113,8 @@ SELECT sensor_id, window_start, window_end, count(*) AS n,
 FROM readings WHERE NOT is_late AND closed
 GROUP BY sensor_id, window_start, window_end
 """
-WINDOW_SUMMARY_SQL = classified_readings_sql(DAY_S) + _SUMMARY_SELECT
-HOURLY_WINDOW_SUMMARY_SQL = classified_readings_sql(HOUR_S) + _SUMMARY_SELECT
+WINDOW_SUMMARY_SQL = classified_readings_sql(DAY_S) + SUMMARY_SELECT_SQL
+HOURLY_WINDOW_SUMMARY_SQL = classified_readings_sql(HOUR_S) + SUMMARY_SELECT_SQL
 WINDOW_SUMMARY_ALL_READINGS_SQL = classified_readings_sql(DAY_S) + """
 SELECT sensor_id, window_start, window_end, count(*) AS n,
        min(value) AS min_value, first(epoch_s ORDER BY value ASC, seq ASC) AS min_epoch_s,

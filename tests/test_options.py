@@ -64,3 +64,27 @@ def test_added_queries_match_reference_sql(spark, folder):
                      run_sql(data_dir, daily.WINDOW_SUMMARY_WITH_DELAY_SQL), ["sensor_id", "window_start"])
     assert_same_rows(store.late_log_by_sensor(spark, data_dir),
                      run_sql(data_dir, store.LATE_LOG_BY_SENSOR_SQL), ["sensor_id", "epoch_s"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_feed_reconciliation_matches_reference_sql(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    got = feeds.feed_reconciliation(spark, data_dir)
+    assert_same_rows(got, run_sql(data_dir, feeds.FEED_RECONCILIATION_SQL), ["topic", "sensor_id", "window_start"])
+    statuses = {r.status for r in got.select("status").distinct().collect()}
+    assert statuses <= {"match", "differs", "missing_from_feed", "not_recomputed"}
+
+
+def test_feed_reconciliation_of_our_own_feeds_matches(spark, stream_dir, tmp_path):
+    # Publish the hand-made stream's feeds as a result table, then reconcile.
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    rows = feeds.publish_results(spark, stream_dir).where("topic IN ('max', 'min')").collect()
+    table = pa.table({
+        "feed_offset": list(range(len(rows))), "topic": [r.topic for r in rows],
+        "produced_ts": [dt.datetime(2022, 3, 18, tzinfo=dt.timezone.utc)] * len(rows),
+        "line": [r.line for r in rows]})
+    data_dir = golden.write_messages(str(tmp_path))
+    pq.write_table(table, os.path.join(data_dir, "result_lines.parquet"))
+    statuses = [r.status for r in feeds.feed_reconciliation(spark, data_dir).collect()]
+    assert statuses and set(statuses) == {"match"}
