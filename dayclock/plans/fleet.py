@@ -216,7 +216,7 @@ def _quantile_or_nan(approx: Column, p: float, n: Column, n_nan: Column, n_inf:
     return F.when((approx == inf) & (beyond | (n_inf == 0)), F.lit(float("nan"))).otherwise(approx)
 
 
-def approx_daily_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_daily_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 95th percentile of on-time values per sensor and
     closed day (mergeable sketches, rank error about n / accuracy)."""
     readings = closed_on_time(spark, data_dir)

@@ -36,7 +36,7 @@ def ingest_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("lag_s").alias("avg_lag_s"))
 
 
-def approx_lag_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_lag_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """Approximate median, 95th and 99th percentile of arrival lag per broker day."""
     lagged = _lagged(spark, data_dir)
     stats = lagged.groupBy(utc_day_of(F.col("broker_ts")).alias("day")).agg(
