@@ -15,21 +15,24 @@ from dayclock.storage import run_folder
 from dayclock.streaming.loaders import load_late_feed, load_metric_feeds
 
 
-def upsert_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Load the metric feeds into the stored series (seeded from the store
     export) and return the resulting metrics table."""
     out_dir = out_dir or run_folder(spark, "upsert_metrics")
     store = store_metric_rows(current_cells(tables.series_cells(spark, data_dir)))
     table = load_metric_feeds(spark, tables.table_path(data_dir, "result_lines"),
-                              tables.roster(spark, data_dir), out_dir, store)
+                              tables.roster(spark, data_dir), out_dir, store, max_files_per_trigger)
     return table.read().select("sensor_id", "metric", "epoch_s", "value", "day")
 
 
-def upsert_late_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_late_events(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Load the late feed into the stored late log keyed by second alone."""
     out_dir = out_dir or run_folder(spark, "upsert_late_events")
     store = store_late_rows(current_cells(tables.series_cells(spark, data_dir)))
-    table = load_late_feed(spark, tables.table_path(data_dir, "result_lines"), out_dir, store)
+    table = load_late_feed(spark, tables.table_path(data_dir, "result_lines"), out_dir, store,
+                           max_files_per_trigger=max_files_per_trigger)
     return table.read().select("epoch_s", "sensor_id", "value", "day")
 
 

@@ -84,13 +84,18 @@ class PartitionedUpsert:
         return read_or_empty(self.spark, self.table_dir, self.schema)
 
 
-def feed_stream(spark: SparkSession, feed_path: str, topics: list[str]) -> DataFrame:
+def feed_stream(spark: SparkSession, feed_path: str, topics: list[str],
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """The result-feed landing as a stream with its declared schema."""
-    return spark.readStream.schema(RESULT_LINES).parquet(stream_path(feed_path)).where(F.col("topic").isin(*topics))
+    reader = spark.readStream.schema(RESULT_LINES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(feed_path)).where(F.col("topic").isin(*topics))
 
 
 def load_metric_feeds(spark: SparkSession, feed_path: str, roster: DataFrame, out_dir: str,
-                      store_rows: DataFrame | None = None) -> PartitionedUpsert:
+                      store_rows: DataFrame | None = None,
+                      max_files_per_trigger: int | None = None) -> PartitionedUpsert:
     """Load the max, min, sum and avg feeds into ``out_dir/metrics``.
 
     Unparsable lines and unregistered sensors are set aside in
@@ -107,7 +112,7 @@ def load_metric_feeds(spark: SparkSession, feed_path: str, roster: DataFrame, ou
         write_partition(set_aside, f"{out_dir}/set_aside/batch={batch_id}")
         table.merge(writes, batch_id)
 
-    query = (feed_stream(spark, feed_path, ["max", "min", "sum", "avg"]).writeStream
+    query = (feed_stream(spark, feed_path, ["max", "min", "sum", "avg"], max_files_per_trigger).writeStream
              .foreachBatch(batch).option("checkpointLocation", f"{out_dir}/_checkpoints/metrics")
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
@@ -116,7 +121,7 @@ def load_metric_feeds(spark: SparkSession, feed_path: str, roster: DataFrame, ou
 
 def load_late_feed(spark: SparkSession, feed_path: str, out_dir: str,
                    store_rows: DataFrame | None = None, key: tuple[str, ...] = ("epoch_s",),
-                   ) -> PartitionedUpsert:
+                   max_files_per_trigger: int | None = None) -> PartitionedUpsert:
     """Load the late feed into ``out_dir/late_log``.
 
     Keyed by the second alone by default, so a later late reading in the same
@@ -131,7 +136,7 @@ def load_late_feed(spark: SparkSession, feed_path: str, out_dir: str,
     def batch(df: DataFrame, batch_id: int) -> None:
         table.merge(late_writes(feed_rows(df)), batch_id)
 
-    query = (feed_stream(spark, feed_path, ["late"]).writeStream
+    query = (feed_stream(spark, feed_path, ["late"], max_files_per_trigger).writeStream
              .foreachBatch(batch).option("checkpointLocation", f"{out_dir}/_checkpoints/late")
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
