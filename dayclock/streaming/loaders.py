@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 
 from dayclock.operators.upsert import feed_rows, last_write_wins, late_writes, metric_writes
 from dayclock.sources.tables import RESULT_LINES, stream_path
-from dayclock.streaming.runs import overwrite_partitions, read_or_empty, run_until_caught_up, write_partition
+from dayclock.streaming.runs import (
+    existing_paths, overwrite_partitions, read_or_empty, run_until_caught_up, write_partition,
+)
 
 METRICS_TABLE = T.StructType([
     T.StructField("sensor_id", T.StringType()),
@@ -67,6 +69,11 @@ class PartitionedUpsert:
 
     def merge(self, writes: DataFrame, batch_id: int) -> None:
         """Merge one batch of writes into the partitions it touches."""
+        if not existing_paths(self.spark, [self.table_dir]):
+            # A new table: nothing to merge with and nothing read while writing.
+            merged = last_write_wins(writes, self.key, self.payload).select(*self.schema.fieldNames())
+            overwrite_partitions(merged, self.table_dir, self.partitions)
+            return
         touched = writes.select(*self.partitions).distinct().collect()
         if not touched:
             return
