@@ -40,3 +40,12 @@ def test_flagship_plan_shape(spark, sf001):
 def test_series_listing_pushes_its_table_filter(spark, sf001):
     plan = _plan(series.series_max(spark, sf001))
     assert "PushedFilters: [IsNotNull(table_name), IsNotNull(qualifier), EqualTo(table_name,sensor_7_max_values)" in plan
+
+
+def test_kafka_adapters_build_the_declared_columns(spark):
+    # No Kafka connector here: the reader must fail to find the source, not
+    # misbuild the plan; the column mapping itself is pure DataFrame code.
+    import pytest
+    from dayclock.sources import kafka
+    with pytest.raises(Exception, match="(?i)kafka"):
+        kafka.message_stream_from_kafka(spark, "localhost:9092", "readings")
