@@ -19,7 +19,7 @@ from dayclock.operators.cells import (
     LATE_TABLE, METRICS, STORE_SQL, current_cells, late_log, metric_cells, sensor_from_token, series_table,
     table_points,
 )
-from dayclock.plans.series import _as_of_seconds
+from dayclock.plans.series import series_arrays, store_as_of_seconds
 from dayclock.sources import tables
 
 LATE_PATH = "/lateEvents"
@@ -59,15 +59,9 @@ def series_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _series_bodies(current: DataFrame) -> DataFrame:
     """JSON body of every stored metric series, by table name."""
-    points = metric_cells(current)
-    label = F.concat(F.lit("sensor-"), F.substring(F.col("sensor_id"), 8, 1 << 30))
-    obj = json_object(("sensor-id", label), ("time", utc_text(F.col("epoch_s"))),
-                      ("value", F.col("value_text")))
-    grouped = points.groupBy("sensor_id", "metric").agg(
-        F.sort_array(F.collect_list(F.struct("epoch_s", obj.alias("j")))).alias("pts"))
-    return grouped.select(
+    return series_arrays(current).select(
         series_table(F.col("sensor_id"), F.col("metric")).alias("table_name"),
-        F.concat(F.lit("["), F.array_join(F.col("pts.j"), ","), F.lit("]")).alias("series_body"))
+        F.col("json").alias("series_body"))
 
 
 def _late_body(current: DataFrame) -> DataFrame:
@@ -164,7 +158,7 @@ def _panel_days(panels: DataFrame, now: int) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, data_dir: str, now: int | None = None) -> DataFrame:
     """Points every panel shows: its targets' metric series, or the late log,
     within [now - range_s, now]. ``now`` defaults to the store's as-of time."""
-    now = _as_of_seconds(spark, data_dir) if now is None else int(now)
+    now = store_as_of_seconds(spark, data_dir) if now is None else int(now)
     current = current_cells(tables.series_cells(spark, data_dir))
     panels = tables.panels(spark, data_dir).where(F.col("range_s") >= 0)
 
