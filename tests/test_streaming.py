@@ -98,3 +98,15 @@ def test_native_watermark_equals_exact_mode_on_in_order_input(spark, tmp_path):
     assert exact.count() > 0
     assert_same_rows(native, Result(exact.columns, [tuple(r) for r in exact.collect()]),
                      ["sensor_id", "window_start"])
+
+
+def test_hourly_windows_stream_equals_batch(spark, tmp_path):
+    from dayclock.plans import daily
+    from tests.oracle import assert_same_rows, Result
+    data_dir = golden.write_batches(str(tmp_path / "in"), BATCHINGS["per_row"])
+    job = ContinuousWindowJob(spark, str(tmp_path / "out"), size_s=3600)
+    job.run(message_stream(spark, table_path(data_dir, "sensor_messages"), 1))
+    batch = daily.hourly_window_summary(spark, data_dir)
+    assert batch.count() > 0
+    assert_same_rows(job.results(), Result(batch.columns, [tuple(r) for r in batch.collect()]),
+                     ["sensor_id", "window_start"])
