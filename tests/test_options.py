@@ -88,3 +88,20 @@ def test_feed_reconciliation_of_our_own_feeds_matches(spark, stream_dir, tmp_pat
     pq.write_table(table, os.path.join(data_dir, "result_lines.parquet"))
     statuses = [r.status for r in feeds.feed_reconciliation(spark, data_dir).collect()]
     assert statuses and set(statuses) == {"match"}
+
+
+def test_negative_seconds_round_down_to_their_day(spark, tmp_path):
+    # Readings before 1970, made up for the test.
+    rows = [(0, "sensor_1", -1, 1.0, False), (1, "sensor_1", -86400, 2.0, False),
+            (2, "sensor_1", -86401, 3.0, False), (3, "sensor_1", 5, 4.0, False)]
+    data_dir = golden.write_messages(str(tmp_path), rows=rows)
+    windows = {r.seq: r.window_start for r in readings_views.tumbling_windows(spark, data_dir).collect()}
+    epoch = dt.datetime(1970, 1, 1)
+    assert windows == {0: epoch - dt.timedelta(days=1), 1: epoch - dt.timedelta(days=1),
+                       2: epoch - dt.timedelta(days=2), 3: epoch}
+    times = {r.seq: r.event_time for r in readings_views.event_time(spark, data_dir).collect()}
+    assert times[0] == epoch - dt.timedelta(seconds=1)
+    late = {r.seq for r in readings_views.late_readings(spark, data_dir).collect()}
+    # Row 1 arrives after row 0 (-1) and belongs to the same day: on time.
+    # Row 2's day ended at -86400, which the clock (-1) has passed: late.
+    assert late == {2}
