@@ -105,3 +105,27 @@ def test_negative_seconds_round_down_to_their_day(spark, tmp_path):
     # Row 1 arrives after row 0 (-1) and belongs to the same day: on time.
     # Row 2's day ended at -86400, which the clock (-1) has passed: late.
     assert late == {2}
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from pyspark.sql import functions as F
+    from dayclock.plans import api, fleet, series
+
+    def snapshot():
+        out = []
+        for query in (fleet.fleet_daily_summary, series.late_event_log, api.api_request_stats,
+                      daily.window_summary):
+            df = query(spark, sf001)
+            stamps = [f.name for f in df.schema.fields if f.dataType.simpleString() == "timestamp"]
+            df = df.select(*[F.unix_seconds(c).alias(c) if c in stamps else F.col(c) for c in df.columns])
+            out.append(sorted(map(repr, df.collect())))
+        return out
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
