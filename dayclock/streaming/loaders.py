@@ -72,7 +72,7 @@ class PartitionedUpsert:
         if not existing_paths(self.spark, [self.table_dir]):
             # A new table: nothing to merge with and nothing read while writing.
             merged = last_write_wins(writes, self.key, self.payload).select(*self.schema.fieldNames())
-            overwrite_partitions(merged, self.table_dir, self.partitions)
+            self._write(merged)
             return
         touched = writes.select(*self.partitions).distinct().collect()
         if not touched:
@@ -84,8 +84,18 @@ class PartitionedUpsert:
         merged = last_write_wins(rows, self.key, self.payload).select(*self.schema.fieldNames())
         staged = f"{self.staging_dir}/batch={batch_id}"
         write_partition(merged, staged)
-        overwrite_partitions(self.spark.read.schema(self.schema).parquet(staged), self.table_dir,
-                             self.partitions)
+        self._write(self.spark.read.schema(self.schema).parquet(staged))
+
+    def _write(self, rows: DataFrame) -> None:
+        """Replace the partitions present in ``rows``.
+
+        Rows are range-partitioned on the partition columns and the key first:
+        tasks stay balanced, each partition folder gets few files, and files
+        come out sorted by key.
+        """
+        ordered = rows.repartitionByRange(*self.partitions, *self.key).sortWithinPartitions(
+            *self.partitions, *self.key)
+        overwrite_partitions(ordered, self.table_dir, self.partitions)
 
     def read(self) -> DataFrame:
         return read_or_empty(self.spark, self.table_dir, self.schema)
