@@ -20,12 +20,12 @@ EDGE_BLANKS = (
     + "\u2028\u2029\u202f\u205f\u3000"
 )
 # An optionally signed run of ASCII digits.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # Decimal with optional sign, fraction and exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NOT_A_NUMBER = r"^[+-]?nan$"
-POSITIVE_INFINITY = r"^\+?inf(inity)?$"
-NEGATIVE_INFINITY = r"^-inf(inity)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+NOT_A_NUMBER = r"^[+-]?nan\z"
+POSITIVE_INFINITY = r"^\+?inf(inity)?\z"
+NEGATIVE_INFINITY = r"^-inf(inity)?\z"
 
 
 # Java-regex class of the same characters, for whole-line patterns.

@@ -16,7 +16,7 @@ from dayclock.functions.timeparts import utc_day
 
 METRICS = ("max", "min", "avg", "sum")
 LATE_TABLE = "late_events"
-SERIES_TABLE = r"^(.+)_(max|min|avg|sum)_values$"
+SERIES_TABLE = r"^(.+)_(max|min|avg|sum)_values\z"
 CELL_KEY = ["table_name", "row_key", "qualifier"]
 
 

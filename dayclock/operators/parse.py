@@ -31,7 +31,7 @@ def _fields(line: str, separator_regex: str):
 # 64-bit range of the seconds is checked by the cast.
 VALID_READING_LINE = (
     r"(?s)^[^|,]*\|" + BLANK_CLASS + r"*[+-]?[0-9]+" + BLANK_CLASS + r"*\|"
-    + BLANK_CLASS + "*" + NUMBER_FRAGMENT + BLANK_CLASS + r"*(?:\|.*)?$"
+    + BLANK_CLASS + "*" + NUMBER_FRAGMENT + BLANK_CLASS + r"*(?:\|.*)?\z"
 )
 
 

@@ -23,7 +23,7 @@ from dayclock.plans.series import series_arrays, store_as_of_seconds
 from dayclock.sources import tables
 
 LATE_PATH = "/lateEvents"
-SERIES_PATH = r"^/([^/]+)/([^/]+)$"
+SERIES_PATH = r"^/([^/]+)/([^/]+)\z"
 
 
 def resolve_path(path: Column) -> list[Column]:

@@ -158,3 +158,17 @@ def test_encode_readings_value_text(spark, data_dir):
     for r in rows:
         p = parsed[r.seq]
         assert r.line == f"{p.sensor_id},{p.epoch_s},{_java_text(p.value)}"
+
+
+def test_json_string_escaping_matches_json_module(spark):
+    import random
+    from pyspark.sql import functions as F
+    from dayclock.functions.text import json_string
+    rng = random.Random(5)
+    alphabet = ['"', "\\", "/", "\b", "\f", "\n", "\r", "\t", "\x00", "\x1f", "\x7f", "a", "Z", "0", " ",
+                "é", "ß", "７", "中", " ", " ", "😀", "𝄞", "'", "<", "&"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(2000)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.j for r in df.select("i", json_string(F.col("t")).alias("j")).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == json.dumps(text, ensure_ascii=True), repr(text)
