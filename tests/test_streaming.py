@@ -110,3 +110,25 @@ def test_hourly_windows_stream_equals_batch(spark, tmp_path):
     assert batch.count() > 0
     assert_same_rows(job.results(), Result(batch.columns, [tuple(r) for r in batch.collect()]),
                      ["sensor_id", "window_start"])
+
+
+def test_resuming_with_newly_landed_files(spark, tmp_path):
+    import os
+    import shutil
+    data_dir = golden.write_batches(str(tmp_path / "in"), [list(range(8)), [8, 9], [10, 11, 12]])
+    folder = table_path(data_dir, "sensor_messages")
+    later = str(tmp_path / "later")
+    os.makedirs(later)
+    for name in sorted(os.listdir(folder))[1:]:
+        shutil.move(os.path.join(folder, name), os.path.join(later, name))
+    out = str(tmp_path / "out")
+    first = ContinuousWindowJob(spark, out)
+    first.run(message_stream(spark, folder, 1))
+    # Row 7 (midnight) already closed day one for both sensors.
+    assert _rows(first.results()) == sorted(r for r in golden.CLOSED if r[1] == golden.DAY1)
+    for name in sorted(os.listdir(later)):
+        shutil.move(os.path.join(later, name), os.path.join(folder, name))
+    again = ContinuousWindowJob(spark, out)
+    again.run(message_stream(spark, folder, 1))
+    assert _rows(again.results()) == sorted(golden.CLOSED)
+    assert sorted(r.seq for r in again.late().collect()) == [8, 9]
