@@ -11,13 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayclock.functions.text import json_object
-from dayclock.operators.cells import number_sql
 from dayclock.functions.numbers import number_text
+from dayclock.functions.text import json_object
 from dayclock.functions.timeparts import utc_day, utc_day_of, utc_text
 from dayclock.operators.cells import (
-    LATE_TABLE, METRICS, STORE_SQL, current_cells, late_log, metric_cells, sensor_from_token, series_table,
-    table_points,
+    LATE_TABLE, METRICS, STORE_SQL, current_cells, late_log, metric_cells, number_sql, sensor_from_token,
+    series_table, table_points,
 )
 from dayclock.plans.series import series_arrays, store_as_of_seconds
 from dayclock.sources import tables
