@@ -66,16 +66,19 @@ def metric_cells(current: DataFrame) -> DataFrame:
     )
 
 
-def late_log(current: DataFrame) -> DataFrame:
+def late_log(cells: DataFrame) -> DataFrame:
     """Current late-log rows: row_key, epoch_s, sensor_id and value texts.
 
     One row per row key of ``late_events``; a missing cell gives null.
+    ``cells`` may hold every version or only current ones: the newest
+    version of each qualifier is taken in the same aggregation, so raw
+    versions need a single shuffle.
     """
     def newest(qualifier: str) -> Column:
         return F.max(F.when(F.col("qualifier") == qualifier,
                             F.struct("cell_ts", "cell_value")))
 
-    rows = current.where(F.col("table_name") == LATE_TABLE).groupBy("row_key").agg(
+    rows = cells.where(F.col("table_name") == LATE_TABLE).groupBy("row_key").agg(
         newest("cf:sensor").alias("s"), newest("cf:value").alias("v"))
     return rows.select(
         "row_key",
