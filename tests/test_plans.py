@@ -49,3 +49,9 @@ def test_kafka_adapters_build_the_declared_columns(spark):
     from dayclock.sources import kafka
     with pytest.raises(Exception, match="(?i)kafka"):
         kafka.message_stream_from_kafka(spark, "localhost:9092", "readings")
+
+
+def test_daily_top_k_is_cut_before_the_shuffle(spark, sf001):
+    plan = _plan(fleet.top_sensors_daily_max(spark, sf001))
+    # A partial top-k per task runs before the exchange by day.
+    assert "WindowGroupLimit" in plan and "Partial" in plan
