@@ -12,8 +12,11 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for the session."""
+    """The shared checkpoint folder configured for the session: the
+    ``spark.checkpoint.dir`` setting, else the SparkContext's checkpoint folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
