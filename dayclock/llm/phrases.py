@@ -18,11 +18,15 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What separates words: everything in ASCII but letters and digits.
 BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: A document is known by its id and the hash of its text, so that rows that share an id
-#: but not a text stay apart.
+#: A document is known by its id (-1 for null) and the hash of its text, so that rows that
+#: share an id but not a text stay apart.
 DOC = ["doc_id", "text_key"]
 
 
+def document_keys() -> list[Column]:
+    return [F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), F.xxhash64("text").alias("text_key")]
+
+
 def words(text: str) -> Column:
     """The words of a text in order, A-Z in lower case; null for a null text."""
     return F.array_remove(F.split(F.translate(F.col(text), UPPER, LOWER), BREAKS), "")
@@ -52,8 +56,7 @@ class PhraseIndex:
         names = terms.select("term").distinct()
         vocabulary = work.save(names.select(
             "term", F.row_number().over(Window.orderBy("term")).alias("term_no")), "vocabulary")
-        postings = (docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                                F.posexplode(words("text")).alias("at", "term"))
+        postings = (docs.select(*document_keys(), F.posexplode(words("text")).alias("at", "term"))
                     .join(sized(vocabulary), "term").select("term_no", *DOC, "at"))
         self.postings = work.save(postings, "postings")
         counts = self.postings.groupBy("term_no").agg(F.count("*").alias("n"))
@@ -130,13 +133,11 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "document_contamination")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    hits = work.save(benchmark_hits(work, docs, items), "hits").withColumnsRenamed({"doc_id": "id", "text_key": "key"})
-    every = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                        F.coalesce(F.regexp_count(F.translate("text", UPPER, LOWER), F.lit(WORD)), F.lit(0))
-                        .cast("long").alias("n_words"))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    return every.join(hits, same, "left").select(
-        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    hits = work.save(benchmark_hits(work, docs, items), "hits")
+    n_words = F.coalesce(F.regexp_count(F.translate("text", UPPER, LOWER), F.lit(WORD)), F.lit(0)).cast("long")
+    every = docs.select(*document_keys(), F.col("doc_id").alias("id"), n_words.alias("n_words"))
+    return every.join(hits, DOC, "left").select(
+        F.col("id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
         F.col("n_hit").isNotNull().alias("contaminated"))
@@ -147,5 +148,6 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, le
     work = Workspace(spark, "drop_contaminated")
     hits = work.save(benchmark_hits(work, docs.select("doc_id", "text"), items, length).select(
         F.col("doc_id").alias("hit_doc_id"), F.col("text_key").alias("hit_text_key")), "hits")
-    same = F.col("doc_id").eqNullSafe(F.col("hit_doc_id")) & (F.xxhash64("text") == F.col("hit_text_key"))
+    own_id, own_key = document_keys()
+    same = (own_id == F.col("hit_doc_id")) & (own_key == F.col("hit_text_key"))
     return docs.join(sized(hits), same, "left_anti")
