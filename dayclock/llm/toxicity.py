@@ -82,8 +82,8 @@ def fit_severity(texts: list[str], grades: np.ndarray, steps: int = 300, rate: f
         likelihood = np.maximum(upper - lower, 1e-9)
         by_upper, by_lower = upper * (1 - upper) / likelihood, lower * (1 - lower) / likelihood
         slope = np.zeros_like(values)
-        slope[:-cuts] = np.bincount(column, (by_upper - by_lower)[row], len(weights)) / len(slots) + penalty * weights
-        by_cut = np.array([by_lower[grades == k + 1].sum() - by_upper[grades == k].sum() for k in range(cuts)]) / len(slots)
+        slope[:-cuts] = np.bincount(column, (by_upper - by_lower)[row], len(weights)) / max(1, len(slots)) + penalty * weights
+        by_cut = np.array([by_lower[grades == k + 1].sum() - by_upper[grades == k].sum() for k in range(cuts)]) / max(1, len(slots))
         slope[-cuts] = by_cut.sum()
         slope[len(values) - cuts + 1:] = [by_cut[k + 1:].sum() * gaps[k] for k in range(cuts - 1)]
         mean += 0.1 * (slope - mean)

@@ -52,7 +52,8 @@ def spread(work: Workspace, seeds: DataFrame, links: DataFrame, damping: float =
     """Personalised PageRank: kind, host, rank.
 
     ``seeds`` (kind, host, seed) give each kind's mass, ``links`` (kind, host, to, share)
-    its way; the shares of a host add up to 1. What hosts without links hold is lost.
+    its way; the shares of a host add up to 1. A host keeps its own seed and passes on
+    ``damping`` of its rank, so a host without links has the rank of its seed.
     """
     ranks, turn = seeds.withColumnRenamed("seed", "rank"), 0
     while True:
@@ -60,7 +61,7 @@ def spread(work: Workspace, seeds: DataFrame, links: DataFrame, damping: float =
         for _ in range(steps):
             moved = (links.join(ranks, ["kind", "host"]).groupBy("kind", F.col("to").alias("host"))
                      .agg((F.sum(F.col("share") * F.col("rank")) * damping).alias("rank")))
-            ranks = (moved.unionByName(seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("rank")))
+            ranks = (moved.unionByName(seeds.select("kind", "host", F.col("seed").alias("rank")))
                      .groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
         ranks = work.save(ranks, f"ranks_{turn}")
         change = (ranks.join(before.withColumnRenamed("rank", "was"), ["kind", "host"], "full")
