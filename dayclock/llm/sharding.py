@@ -42,10 +42,11 @@ def propagate(work: Workspace, linked: DataFrame, quotas: list[int]) -> DataFram
     state = work.save(linked.withColumn("shard", F.pmod(F.xxhash64("row_key"), F.lit(shards)).cast("int")),
                       "round_0")
     for turn in range(1, MAX_ROUNDS + 1):
-        # Where most neighbours are; a link larger than a shard gets several homes.
-        tie = F.xxhash64("link", "shard")
-        homes = (state.groupBy("link", "shard").agg(F.count("*").alias("n"), F.first("link_size").alias("size"))
-                 .groupBy("link").agg(F.sort_array(F.collect_list(F.struct("n", tie.alias("tie"), "shard")), False)
+        # Where most neighbours are; a link larger than a shard gets several homes. Small
+        # links break ties anew in each round, as the first choice may stay full.
+        tie = F.xxhash64("link", "shard", F.when(F.first("link_size") <= min(quotas), F.lit(turn)))
+        homes = (state.groupBy("link", "shard").agg(F.count("*").alias("n"), tie.alias("tie"), F.first("link_size").alias("size"))
+                 .groupBy("link").agg(F.sort_array(F.collect_list(F.struct("n", "tie", "shard")), False)
                                       .alias("found"), F.first("size").alias("size"))
                  .select("link", F.expr(f"transform(slice(found, 1, cast(ceil(size / {max(1, min(quotas))})"
                                         " as int)), x -> x.shard)").alias("homes")))
