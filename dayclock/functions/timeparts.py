@@ -8,19 +8,29 @@ from pyspark.sql import functions as F
 DAY_S = 86400
 # Seconds that fit a Spark timestamp (microseconds in a signed 64-bit long).
 MAX_TIMESTAMP_S = 9_223_372_036_854
+# Days that fit a Spark date (a signed 32-bit number of days).
+MAX_DAYS = 2**31 - 1
 
 
-def window_start_s(epoch_s: Column, size_s: int = DAY_S) -> Column:
-    """Start second of the epoch-aligned window of ``size_s`` holding ``epoch_s``.
+def window_no(epoch_s: Column, size_s: int = DAY_S) -> Column:
+    """Number of the epoch-aligned window of ``size_s`` seconds holding ``epoch_s``.
 
-    Rounds down, also for negative seconds.
+    Rounds down, also for negative seconds, and exists for every 64-bit second.
     """
-    return epoch_s - F.pmod(epoch_s, F.lit(size_s))
+    size = F.lit(int(size_s)).cast("bigint")
+    down = F.when((epoch_s < 0) & (epoch_s % size != 0), F.lit(1)).otherwise(F.lit(0))
+    return F.call_function("div", epoch_s, size) - down
+
+
+def window_start_s(epoch_s: Column, size_s: int = DAY_S) -> Column:
+    """Start second of the window holding ``epoch_s``; null if it lies before the
+    smallest 64-bit second."""
+    return F.try_multiply(window_no(epoch_s, size_s), F.lit(int(size_s)).cast("bigint"))
 
 
 def window_end_s(epoch_s: Column, size_s: int = DAY_S) -> Column:
     """End second (exclusive) of the window holding ``epoch_s``; null on overflow."""
-    return F.try_add(window_start_s(epoch_s, size_s), F.lit(size_s).cast("bigint"))
+    return F.try_multiply(window_no(epoch_s, size_s) + 1, F.lit(int(size_s)).cast("bigint"))
 
 
 def instant(epoch_s: Column) -> Column:
@@ -30,10 +40,20 @@ def instant(epoch_s: Column) -> Column:
     )
 
 
+def day_number(epoch_s: Column) -> Column:
+    """Days from 1970-01-01 to the UTC date of ``epoch_s``; exists for every second."""
+    return window_no(epoch_s, DAY_S)
+
+
+def date_of(day_no: Column) -> Column:
+    """Calendar date of a day number; null for days that no date type can hold
+    (5.8 million years away, as a clock in microseconds reports)."""
+    return F.when(day_no.between(-MAX_DAYS, MAX_DAYS), F.date_from_unix_date(day_no.cast("int")))
+
+
 def utc_day(epoch_s: Column) -> Column:
     """UTC calendar date of ``epoch_s``."""
-    days = F.floor(window_start_s(epoch_s, DAY_S) / F.lit(DAY_S))
-    return F.when(days.between(-2_000_000, 2_000_000), F.date_from_unix_date(days.cast("int")))
+    return date_of(day_number(epoch_s))
 
 
 def utc_day_of(ts: Column) -> Column:

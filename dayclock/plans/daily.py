@@ -7,14 +7,12 @@ readings never change a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayclock.functions.timeparts import DAY_S, window_start_s
+from dayclock.functions.timeparts import DAY_S
 from dayclock.operators.aggregates import SUMMARY_COLUMNS, summarise
-from dayclock.operators.parse import readings_of
-from dayclock.plans.readings import classified_readings, classified_readings_sql, classify
-from dayclock.sources import tables
+from dayclock.plans.readings import classified_readings, classified_readings_sql
 
 HOUR_S = 3600
 
@@ -85,22 +83,8 @@ def window_summary_all_readings(spark: SparkSession, data_dir: str) -> DataFrame
 def closed_windows(spark: SparkSession, data_dir: str, size_s: int = DAY_S) -> DataFrame:
     """When each per-sensor window closes: the smallest seq of a valid reading
     of any sensor at or after its end (null while open)."""
-    messages = tables.messages(spark, data_dir)
-    readings = classify(spark, messages, size_s)
-    # The closing arrival needs no clock: the first arrival per window start,
-    # then the smallest over all later windows, a range frame over the small
-    # table of distinct windows.
-    first_arrival = (readings_of(messages)
-                     .withColumn("window_start_s", window_start_s(F.col("epoch_s"), size_s))
-                     .groupBy("window_start_s").agg(F.min("seq").alias("first_seq")))
-    from_end = Window.orderBy("window_start_s").rangeBetween(size_s, Window.unboundedFollowing)
-    closing = first_arrival.select(
-        "window_start_s", F.min("first_seq").over(from_end).alias("closing_seq"))
-    windows = (readings.where(~F.col("is_late"))
-               .select("sensor_id", "window_start_s", "window_start", "window_end").distinct())
-    return windows.join(closing, "window_start_s").select(
-        "sensor_id", "window_start", "window_end", "closing_seq",
-        F.col("closing_seq").isNotNull().alias("closed"))
+    readings = classified_readings(spark, data_dir, size_s).where(~F.col("is_late"))
+    return readings.select("sensor_id", "window_start", "window_end", "closing_seq", "closed").distinct()
 
 
 # Reference SQL (DuckDB): per-window statistics of on-time readings in closed

@@ -1,9 +1,8 @@
-"""The shared readings pipeline: parse, clock, windows and lateness.
+"""The shared readings pipeline: parse, windows, lateness and, where reported, the clock.
 
 ``classified_readings`` is the common input of every daily statistic: valid
-readings with their window, the clock they were judged against, whether they
-were late, and the clock reached after the whole input (which decides whether
-a window is closed).
+readings with their window, whether they were late, and whether the window has
+closed. ``clocked_readings`` also says which clock each reading was judged against.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dayclock.functions.timeparts import DAY_S
 from dayclock.operators.clock import attach_clock, bucket_width, seq_range
 from dayclock.operators.parse import readings_of
-from dayclock.operators.windows import assign_windows, mark_closed, mark_late
+from dayclock.operators.windows import assign_windows, mark_lateness
 from dayclock.sources import tables
 
 
@@ -25,27 +24,30 @@ def shuffle_parallelism(spark: SparkSession) -> int:
         return 200
 
 
-def classify(spark: SparkSession, messages: DataFrame, size_s: int = DAY_S,
-             width: int | None = None, seed: int | None = None, delay_s: int = 0) -> DataFrame:
-    """Valid readings of ``messages`` with clock_s, final_clock_s, window
-    columns, is_late and closed.
+def classify(spark: SparkSession, messages: DataFrame, size_s: int = DAY_S, delay_s: int = 0) -> DataFrame:
+    """Valid readings of ``messages`` with window columns, closing_seq, is_late and
+    closed. ``delay_s`` is a watermark delay: a window closes once the clock reaches
+    its end plus the delay."""
+    return assign_windows(mark_lateness(spark, readings_of(messages), size_s, delay_s), size_s)
 
-    ``width`` is the clock's bucket width in seq units; by default it is
-    chosen from the seq range so the bucket table stays small. ``delay_s``
-    is a watermark delay: a window closes once the clock reaches its end
-    plus the delay.
-    """
+
+def with_clock(spark: SparkSession, messages: DataFrame, readings: DataFrame, width: int | None = None) -> DataFrame:
+    """Add ``clock_s`` to the valid readings of ``messages``."""
     if width is None:
         width = bucket_width(seq_range(messages.select("seq")), shuffle_parallelism(spark))
-    readings = readings_of(messages)
-    clocked = attach_clock(readings, width, seed)
-    return mark_closed(mark_late(assign_windows(clocked, size_s), delay_s), delay_s=delay_s)
+    return attach_clock(readings, width)
 
 
 def classified_readings(spark: SparkSession, data_dir: str, size_s: int = DAY_S,
                         delay_s: int = 0) -> DataFrame:
     """``classify`` over the sensor_messages table of ``data_dir``."""
-    return classify(spark, tables.messages(spark, data_dir), size_s, delay_s=delay_s)
+    return classify(spark, tables.messages(spark, data_dir), size_s, delay_s)
+
+
+def clocked_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``classified_readings`` with clock_s."""
+    messages = tables.messages(spark, data_dir)
+    return with_clock(spark, messages, classify(spark, messages))
 
 
 # Reference SQL (DuckDB) for the classified readings: the same parse rules,
