@@ -1,5 +1,5 @@
 """Physical plans: no Python in the hot path, filters and pruning reach the
-scan, and only the small bucket summary goes through a single partition."""
+scan, and readings are judged and written without one task holding them all."""
 
 from __future__ import annotations
 
@@ -30,11 +30,24 @@ def test_flagship_plan_shape(spark, sf001):
     plan = _plan(daily.window_summary(spark, sf001))
     # Only seq and line are read, and the validity pattern runs in the scan's filter.
     assert "ReadSchema: struct<seq:bigint,line:string>" in plan
-    # The bucket summary alone goes through one partition, then is broadcast.
-    assert plan.count("Exchange SinglePartition") == 1
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    # Readings shuffle by bucket for the clock, then partial states by window.
-    assert "partial_count" in plan
+    # Closing arrivals are sent to the readings, which only move as partial states.
+    assert "BroadcastHashJoin" in plan and "partial_count" in plan
+    assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
+
+
+def test_batch_writes_are_spread(spark, tmp_path, monkeypatch):
+    """No topic or day of a batch is written by a single task."""
+    import datetime as dt
+    from dayclock.sources.tables import MESSAGES
+    from dayclock.streaming import continuous
+    written = {}
+    replace = continuous.overwrite_partitions
+    monkeypatch.setattr(continuous, "overwrite_partitions", lambda df, path, columns: (
+        written.update({columns[0]: _plan(df)}), replace(df, path, columns)))
+    rows = [(i, dt.datetime(2022, 1, 1), f"sensor_{i % 9}|{1640995200 + i * 9000}|1") for i in range(40)]
+    continuous.ContinuousWindowJob(spark, str(tmp_path)).process_batch(spark.createDataFrame(rows, MESSAGES), 0)
+    for column in ("topic", "day_no"):
+        assert f"hashpartitioning({column}#" in written[column] and "pmod(xxhash64(" in written[column]
 
 
 def test_series_listing_pushes_its_table_filter(spark, sf001):
