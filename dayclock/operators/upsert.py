@@ -14,19 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dayclock.functions.numbers import number_text
-from dayclock.functions.timeparts import utc_day
+from dayclock.functions.timeparts import day_number
 from dayclock.operators.cells import METRICS, late_log, metric_cells
 from dayclock.operators.parse import parse_result_lines
 
 METRIC_KEY = ["sensor_id", "metric", "epoch_s"]
-METRIC_ROW = ["sensor_id", "metric", "epoch_s", "value", "day", "src", "feed_offset"]
-LATE_ROW = ["epoch_s", "sensor_id", "value", "day", "src", "feed_offset"]
+METRIC_ROW = ["sensor_id", "metric", "epoch_s", "value", "day_no", "src", "feed_offset"]
+LATE_ROW = ["epoch_s", "sensor_id", "value", "day_no", "src", "feed_offset"]
 
 
 def store_metric_rows(current_cells: DataFrame) -> DataFrame:
     """Stored metric points as writes of order (0, null)."""
     return metric_cells(current_cells).select(
-        "sensor_id", "metric", "epoch_s", "value", "day",
+        "sensor_id", "metric", "epoch_s", "value", day_number(F.col("epoch_s")).alias("day_no"),
         F.lit(0).alias("src"), F.lit(None).cast("bigint").alias("feed_offset"))
 
 
@@ -34,7 +34,7 @@ def store_late_rows(current_cells: DataFrame) -> DataFrame:
     """Stored late-log rows as writes of order (0, null)."""
     return late_log(current_cells).select(
         "epoch_s", "sensor_id", number_text(F.col("value")).alias("value"),
-        utc_day(F.col("epoch_s")).alias("day"),
+        day_number(F.col("epoch_s")).alias("day_no"),
         F.lit(0).alias("src"), F.lit(None).cast("bigint").alias("feed_offset"))
 
 
@@ -55,7 +55,7 @@ def metric_writes(parsed: DataFrame, roster: DataFrame) -> tuple[DataFrame, Data
     reason = F.coalesce(F.col("error"), F.when(F.col("registered").isNull(), F.lit("unregistered_sensor")))
     flagged = flagged.withColumn("reason", reason)
     writes = flagged.where(F.col("reason").isNull()).select(
-        "sensor_id", "metric", "epoch_s", "value", utc_day(F.col("epoch_s")).alias("day"),
+        "sensor_id", "metric", "epoch_s", "value", day_number(F.col("epoch_s")).alias("day_no"),
         F.lit(1).alias("src"), "feed_offset")
     set_aside = flagged.where(F.col("reason").isNotNull()).select("topic", "feed_offset", "line", "reason")
     return writes, set_aside
@@ -64,7 +64,7 @@ def metric_writes(parsed: DataFrame, roster: DataFrame) -> tuple[DataFrame, Data
 def late_writes(parsed: DataFrame) -> DataFrame:
     """Accepted late-feed rows as writes (sensors are not checked)."""
     return parsed.where((F.col("topic") == "late") & F.col("error").isNull()).select(
-        "epoch_s", "sensor_id", "value", utc_day(F.col("epoch_s")).alias("day"),
+        "epoch_s", "sensor_id", "value", day_number(F.col("epoch_s")).alias("day_no"),
         F.lit(1).alias("src"), "feed_offset")
 
 

@@ -53,9 +53,9 @@ def metric_upsert_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     stored text that is not a number reads as null.
     """
     stored = store_metric_rows(current_cells(tables.series_cells(spark, data_dir)))
-    before = last_write_wins(stored, METRIC_KEY, ["value", "day"])
+    before = last_write_wins(stored, METRIC_KEY, ["value", "day_no"])
     writes, _ = metric_writes(feed_rows(tables.result_lines(spark, data_dir)), tables.roster(spark, data_dir))
-    after = last_write_wins(before.unionByName(writes), METRIC_KEY, ["value", "day"])
+    after = last_write_wins(before.unionByName(writes), METRIC_KEY, ["value", "day_no"])
     old = before.select(*METRIC_KEY, F.col("value").alias("old_value"), F.lit(True).alias("stored"))
     joined = after.join(old, METRIC_KEY, "left")
     changed = joined.where(F.col("stored").isNull() | ~F.col("old_value").eqNullSafe(F.col("value")))

@@ -6,7 +6,9 @@ the beginning of the feed. Every micro-batch is merged into a parquet table
 partitioned for scans, last write winning per key (see
 :mod:`dayclock.operators.upsert`). A batch only reads and rewrites the
 partitions it touches; the merged rows are first written to a staging
-folder, so the rewrite never reads the files it replaces.
+folder, so the rewrite never reads the files it replaces. A stop during the
+rewrite loses nothing: a complete staging folder that was not marked as applied
+is applied again when its batch is replayed.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dayclock.functions.timeparts import date_of
 from dayclock.operators.upsert import feed_rows, last_write_wins, late_writes, metric_writes
 from dayclock.sources.tables import RESULT_LINES, stream_path
 from dayclock.streaming.runs import (
@@ -30,7 +33,7 @@ METRICS_TABLE = T.StructType([
     T.StructField("src", T.IntegerType()),
     T.StructField("feed_offset", T.LongType()),
     T.StructField("metric", T.StringType()),
-    T.StructField("day", T.DateType()),
+    T.StructField("day_no", T.LongType()),
 ])
 
 LATE_TABLE = T.StructType([
@@ -39,10 +42,14 @@ LATE_TABLE = T.StructType([
     T.StructField("value", T.DoubleType()),
     T.StructField("src", T.IntegerType()),
     T.StructField("feed_offset", T.LongType()),
-    T.StructField("day", T.DateType()),
+    T.StructField("day_no", T.LongType()),
 ])
 
 
+# Batch id of the initial rows.
+SEED = -1
+
+
 @dataclass
 class PartitionedUpsert:
     """Merge writes into ``table_dir``: one row per ``key``, last write wins."""
@@ -60,31 +67,34 @@ class PartitionedUpsert:
                 if f.name not in self.key and f.name not in ("src", "feed_offset")]
 
     def seed(self, rows: DataFrame) -> None:
-        """Merge an initial set of writes (the store export) into the table.
+        """Merge an initial set of writes (the store export) into the table, once."""
+        if not self._applied(SEED):
+            self.merge(rows, SEED)
 
-        A merge, not an overwrite: rows already loaded from the feed carry a
-        greater write order and survive, so seeding again changes nothing.
-        """
-        self.merge(rows.select(*self.schema.fieldNames()), batch_id=-1)
+    def _applied(self, batch_id: int) -> bool:
+        return bool(existing_paths(self.spark, [f"{self.staging_dir}/applied/batch={batch_id}/_SUCCESS"]))
 
     def merge(self, writes: DataFrame, batch_id: int) -> None:
         """Merge one batch of writes into the partitions it touches."""
-        if not existing_paths(self.spark, [self.table_dir]):
-            # A new table: nothing to merge with and nothing read while writing.
-            merged = last_write_wins(writes, self.key, self.payload).select(*self.schema.fieldNames())
-            self._write(merged)
-            return
-        touched = writes.select(*self.partitions).distinct().collect()
-        if not touched:
-            return
-        existing = read_or_empty(self.spark, self.table_dir, self.schema)
-        for column in self.partitions:
-            existing = existing.where(F.col(column).isin(sorted({r[column] for r in touched})))
-        rows = existing.unionByName(writes.select(*self.schema.fieldNames()))
-        merged = last_write_wins(rows, self.key, self.payload).select(*self.schema.fieldNames())
         staged = f"{self.staging_dir}/batch={batch_id}"
-        write_partition(merged, staged)
-        self._write(self.spark.read.schema(self.schema).parquet(staged))
+        columns = self.schema.fieldNames()
+        if not self._applied(batch_id) and existing_paths(self.spark, [f"{staged}/_SUCCESS"]):
+            # An earlier run stopped while it replaced partitions: finish its work.
+            self._write(self.spark.read.schema(self.schema).parquet(staged))
+        elif not existing_paths(self.spark, [self.table_dir]):
+            # A new table: nothing to merge with and nothing read while writing.
+            self._write(last_write_wins(writes, self.key, self.payload).select(*columns))
+        else:
+            touched = writes.select(*self.partitions).distinct().collect()
+            if not touched:
+                return
+            existing = self._stored()
+            for column in self.partitions:
+                existing = existing.where(F.col(column).isin(sorted({r[column] for r in touched})))
+            rows = existing.unionByName(writes.select(*columns))
+            write_partition(last_write_wins(rows, self.key, self.payload).select(*columns), staged)
+            self._write(self.spark.read.schema(self.schema).parquet(staged))
+        write_partition(self.spark.range(1), f"{self.staging_dir}/applied/batch={batch_id}")
 
     def _write(self, rows: DataFrame) -> None:
         """Replace the partitions present in ``rows``.
@@ -97,20 +107,27 @@ class PartitionedUpsert:
             *self.partitions, *self.key)
         overwrite_partitions(ordered, self.table_dir, self.partitions)
 
-    def read(self) -> DataFrame:
+    def _stored(self) -> DataFrame:
         return read_or_empty(self.spark, self.table_dir, self.schema)
 
+    def read(self) -> DataFrame:
+        """The table with the UTC date of each row."""
+        return self._stored().withColumn("day", date_of(F.col("day_no")))
+
 
-def feed_stream(spark: SparkSession, feed_path: str, topics: list[str],
+def feed_stream(spark: SparkSession, feed: str | DataFrame, topics: list[str],
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The result-feed landing as a stream with its declared schema."""
+    """Some topics of a result feed as a stream: of any streaming DataFrame with the
+    feed's columns, or of a folder of landed files."""
+    if isinstance(feed, DataFrame):
+        return feed.where(F.col("topic").isin(*topics))
     reader = spark.readStream.schema(RESULT_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(feed_path)).where(F.col("topic").isin(*topics))
+    return reader.parquet(stream_path(feed)).where(F.col("topic").isin(*topics))
 
 
-def load_metric_feeds(spark: SparkSession, feed_path: str, roster: DataFrame, out_dir: str,
+def load_metric_feeds(spark: SparkSession, feed: str | DataFrame, roster: DataFrame, out_dir: str,
                       store_rows: DataFrame | None = None,
                       max_files_per_trigger: int | None = None) -> PartitionedUpsert:
     """Load the max, min, sum and avg feeds into ``out_dir/metrics``.
@@ -120,7 +137,7 @@ def load_metric_feeds(spark: SparkSession, feed_path: str, roster: DataFrame, ou
     ``out_dir/_checkpoints/metrics``; running again resumes from it.
     """
     table = PartitionedUpsert(spark, f"{out_dir}/metrics", f"{out_dir}/_staging/metrics",
-                              METRICS_TABLE, ["sensor_id", "metric", "epoch_s"], ["metric", "day"])
+                              METRICS_TABLE, ["sensor_id", "metric", "epoch_s"], ["metric", "day_no"])
     if store_rows is not None:
         table.seed(store_rows)
 
@@ -129,14 +146,14 @@ def load_metric_feeds(spark: SparkSession, feed_path: str, roster: DataFrame, ou
         write_partition(set_aside, f"{out_dir}/set_aside/batch={batch_id}")
         table.merge(writes, batch_id)
 
-    query = (feed_stream(spark, feed_path, ["max", "min", "sum", "avg"], max_files_per_trigger).writeStream
+    query = (feed_stream(spark, feed, ["max", "min", "sum", "avg"], max_files_per_trigger).writeStream
              .foreachBatch(batch).option("checkpointLocation", f"{out_dir}/_checkpoints/metrics")
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
     return table
 
 
-def load_late_feed(spark: SparkSession, feed_path: str, out_dir: str,
+def load_late_feed(spark: SparkSession, feed: str | DataFrame, out_dir: str,
                    store_rows: DataFrame | None = None, key: tuple[str, ...] = ("epoch_s",),
                    max_files_per_trigger: int | None = None) -> PartitionedUpsert:
     """Load the late feed into ``out_dir/late_log``.
@@ -146,14 +163,14 @@ def load_late_feed(spark: SparkSession, feed_path: str, out_dir: str,
     ``key=("sensor_id", "epoch_s")`` every sensor's late readings are kept.
     """
     table = PartitionedUpsert(spark, f"{out_dir}/late_log", f"{out_dir}/_staging/late_log",
-                              LATE_TABLE, list(key), ["day"])
+                              LATE_TABLE, list(key), ["day_no"])
     if store_rows is not None:
         table.seed(store_rows)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         table.merge(late_writes(feed_rows(df)), batch_id)
 
-    query = (feed_stream(spark, feed_path, ["late"], max_files_per_trigger).writeStream
+    query = (feed_stream(spark, feed, ["late"], max_files_per_trigger).writeStream
              .foreachBatch(batch).option("checkpointLocation", f"{out_dir}/_checkpoints/late")
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
