@@ -8,6 +8,8 @@ A token names sensor ``sensor_`` + token with every ``sensor`` removed, so
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +17,10 @@ from dayclock.functions.numbers import number_text
 from dayclock.functions.text import json_object
 from dayclock.functions.timeparts import utc_day, utc_day_of, utc_text
 from dayclock.operators.cells import (
-    LATE_TABLE, METRICS, STORE_SQL, current_cells, late_log, metric_cells, number_sql, sensor_from_token,
+    LATE_TABLE, METRICS, STORE_SQL, current_cells, late_log, metric_cells, number_sql, row_seconds, sensor_from_token,
     series_table, table_points,
 )
-from dayclock.plans.series import series_arrays, store_as_of_seconds
+from dayclock.plans.series import series_arrays
 from dayclock.sources import tables
 
 LATE_PATH = "/lateEvents"
@@ -99,8 +101,11 @@ def series_api(spark: SparkSession, data_dir: str) -> DataFrame:
     current = current_cells(tables.series_cells(spark, data_dir))
     paths = tables.requests(spark, data_dir).groupBy("path").agg(F.count(F.lit(1)).alias("n_requests"))
     resolved = _outcomes(paths, table_points(current))
-    bodies = resolved.join(_series_bodies(current), "table_name", "left").join(
-        _late_body(current), "table_name", "left")
+    # Bodies are built for requested tables only.
+    wanted = paths.select(*resolve_path(F.col("path"))).select("table_name").where("table_name is not null").distinct()
+    asked = current.join(wanted, "table_name", "left_semi")
+    bodies = resolved.join(_series_bodies(asked), "table_name", "left").join(
+        _late_body(asked), "table_name", "left")
     body = (
         F.when(F.col("outcome") == "late", F.col("late_body"))
         .when(F.col("outcome") == "unknown_metric", F.lit("[]"))
@@ -146,18 +151,21 @@ def panel_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n_copies").cast("int").alias("n_copies"))
 
 
-def _panel_days(panels: DataFrame, now: int) -> DataFrame:
-    """Each panel with every UTC day its range [now - range_s, now] touches,
-    so points can be joined on the day and then filtered exactly."""
-    lo = F.lit(now) - F.col("range_s")
-    return panels.withColumn("lo_s", lo).withColumn(
-        "day", F.explode(F.sequence(utc_day(lo), utc_day(F.lit(now)))))
+def _panel_days(panels: DataFrame, now: int, first_s: int) -> DataFrame:
+    """Each panel with every UTC day its range [now - range_s, now] touches, from the
+    first stored day on, so points can be joined on the day and then filtered exactly."""
+    lo = F.coalesce(F.try_subtract(F.lit(now).cast("bigint"), "range_s"), F.lit(first_s).cast("bigint"))
+    begin = F.greatest(lo, F.lit(first_s).cast("bigint"))
+    return panels.withColumn("lo_s", lo).where(begin <= now).withColumn(
+        "day", F.explode(F.sequence(utc_day(begin), utc_day(F.lit(now).cast("bigint")))))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, now: int | None = None) -> DataFrame:
     """Points every panel shows: its targets' metric series, or the late log,
-    within [now - range_s, now]. ``now`` defaults to the store's as-of time."""
-    now = store_as_of_seconds(spark, data_dir) if now is None else int(now)
+    within [now - range_s, now]. ``now`` defaults to the current second."""
+    now = int(time.time()) if now is None else int(now)
+    first = tables.series_cells(spark, data_dir).agg(F.min(row_seconds(F.col("row_key")))).first()[0]
+    first = now if first is None else first
     current = current_cells(tables.series_cells(spark, data_dir))
     panels = tables.panels(spark, data_dir).where(F.col("range_s") >= 0)
 
@@ -166,12 +174,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: int | None = None
                      .select("panel_id", "metric", "range_s",
                              sensor_from_token(F.col("token")).alias("sensor_id"))
                      .distinct())
-    series = _panel_days(metric_panels, now).join(
+    series = _panel_days(metric_panels, now, first).join(
         metric_cells(current), ["sensor_id", "metric", "day"])
     series_points = series.where(F.col("epoch_s").between(F.col("lo_s"), F.lit(now))).select(
         "panel_id", "sensor_id", "epoch_s", "value")
 
-    late_panels = _panel_days(panels.where(F.col("metric") == "late").select("panel_id", "range_s"), now)
+    late_panels = _panel_days(panels.where(F.col("metric") == "late").select("panel_id", "range_s"), now, first)
     late_rows = late_log(current).select(
         "epoch_s", "sensor_id", F.col("value").alias("value_text"), utc_day(F.col("epoch_s")).alias("day"))
     late_points = (late_panels.join(late_rows, "day")

@@ -92,19 +92,27 @@ def _finite(value: Column) -> Column:
 
 
 def value_histogram_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time finite values per closed day in bins one unit wide."""
+    """On-time finite values per closed day in bins one unit wide.
+
+    Doubles of 2^53 or more in size are whole numbers, and are their own bin.
+    """
     readings = closed_on_time(spark, data_dir).where(_finite(F.col("value")))
-    return readings.groupBy("window_start_s", F.floor("value").cast("double").alias("bin_low")).agg(
+    low = F.when(F.abs("value") < 2.0**53, F.floor("value").cast("double")).otherwise(F.col("value"))
+    return readings.groupBy("window_start_s", low.alias("bin_low")).agg(
         F.count(F.lit(1)).alias("n")).select(_day(), "bin_low", "n")
 
 
+# Parts of a sensor's day that meet its statistics in tasks of their own.
+SPREAD = 16
+
+
 def reading_zscore_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
     """On-time readings more than ``threshold`` population standard deviations
     from their sensor's daily mean (windows of finite values, n >= 2, s > 0).
 
     Window statistics are an aggregate joined back to the readings, not a
-    window function, so a hot window is never sorted in one task: AQE may
-    broadcast the statistics or split a skewed join partition.
+    window function. Each is repeated for ``SPREAD`` parts of its readings, so a
+    sensor's busy day meets its statistics in several tasks.
     """
     readings = closed_on_time(spark, data_dir)
     keys = ["sensor_id", "window_start_s"]
@@ -114,7 +122,9 @@ def reading_zscore_outliers(spark: SparkSession, data_dir: str, threshold: float
         F.stddev_pop("value").alias("s"),
         F.min(_finite(F.col("value")).cast("int")).alias("all_finite"),
     ).where((F.col("n") >= 2) & (F.col("all_finite") == 1) & (F.col("s") > 0))
-    joined = readings.select("seq", *keys, "window_start", "value").join(stats, keys)
+    part = F.pmod("seq", F.lit(SPREAD)).cast("int")
+    parts = stats.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    joined = readings.select("seq", *keys, "window_start", "value", part.alias("part")).join(parts, [*keys, "part"])
     z = (F.col("value") - F.col("m")) / F.col("s")
     return joined.where(F.abs(F.col("value") - F.col("m")) > F.lit(threshold) * F.col("s")).select(
         "seq", "sensor_id", "window_start", "value", z.alias("zscore"))
@@ -161,11 +171,9 @@ def silent_sensors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     readings = classified_readings(spark, data_dir).where(~F.col("is_late"))
     present = readings.select("sensor_id", utc_day(F.col("epoch_s")).alias("day")).distinct()
-    span = present.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-    if span is None or span["lo"] is None:
-        return tables.roster(spark, data_dir).select("sensor_id", F.lit(None).cast("date").alias("day")).limit(0)
-    roster_days = tables.roster(spark, data_dir).select(
-        "sensor_id", F.explode(F.sequence(F.lit(span["lo"]), F.lit(span["hi"]))).alias("day"))
+    span = present.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).where("lo is not null")
+    roster_days = tables.roster(spark, data_dir).select("sensor_id").join(F.broadcast(span)).select(  # one row
+        "sensor_id", F.explode(F.sequence("lo", "hi")).alias("day"))
     return roster_days.join(present, ["sensor_id", "day"], "left_anti")
 
 
@@ -233,7 +241,7 @@ def approx_daily_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
         _quantile_or_nan(F.col("q")[1], 0.95, F.col("n"), F.col("n_nan"), F.col("n_inf")).alias("p95_value"))
 
 
-def approx_distinct_sensors_daily(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
+def approx_distinct_sensors_daily(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Valid readings and approximately distinct sensors per UTC day.
 
     HLL sketches merge across tasks; at small cardinalities they keep exact

@@ -24,7 +24,7 @@ def reject_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lagged(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_messages(tables.messages(spark, data_dir)).where(F.col("error").isNull())
-    return parsed.withColumn("lag_s", whole_seconds(F.col("broker_ts")) - F.col("epoch_s"))
+    return parsed.withColumn("lag_s", F.try_subtract(whole_seconds(F.col("broker_ts")), F.col("epoch_s")))
 
 
 def ingest_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
