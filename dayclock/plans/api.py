@@ -59,10 +59,10 @@ def series_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _series_bodies(current: DataFrame) -> DataFrame:
-    """JSON body of every stored metric series, by table name."""
+    """JSON body and number of values of every stored metric series, by table name."""
     return series_arrays(current).select(
         series_table(F.col("sensor_id"), F.col("metric")).alias("table_name"),
-        F.col("json").alias("series_body"))
+        F.col("json").alias("series_body"), F.col("n_points").alias("n_values"))
 
 
 def _late_body(current: DataFrame) -> DataFrame:
@@ -110,7 +110,9 @@ def series_api(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("outcome") == "late", F.col("late_body"))
         .when(F.col("outcome") == "unknown_metric", F.lit("[]"))
         .when(F.col("outcome") == "unknown_sensor", F.lit("[{}]"))
-        .when(F.col("outcome") == "series", F.coalesce(F.col("series_body"), F.lit("[]")))
+        # A row without a value cell spoils the whole series.
+        .when(F.col("outcome") == "series",
+              F.when(F.col("n_values") == F.col("n_points"), F.col("series_body")).otherwise(F.lit("[{}]")))
     )
     return bodies.select("path", F.col("n_requests").cast("bigint"), body.alias("body"))
 
