@@ -79,3 +79,12 @@ def utc_text(epoch_s: Column) -> Column:
             F.pmod(sod, F.lit(60)).cast("int"),
         ),
     )
+
+
+def time_text(epoch_s: Column, tz: str = "UTC") -> Column:
+    """``epoch_s`` rendered as ``yyyy-MM-dd HH:mm:ss`` in time zone ``tz``."""
+    if tz == "UTC":
+        return utc_text(epoch_s)
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    moment = start + F.make_dt_interval(secs=F.when(instant(epoch_s).isNotNull(), epoch_s).cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), moment).cast("string")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dayclock.functions.numbers import number_text
-from dayclock.functions.timeparts import DAY_S, date_of, day_number, instant, utc_day, utc_day_of, whole_seconds
+from dayclock.functions.timeparts import DAY_S, date_of, day_number, instant, time_text, utc_day, utc_day_of, whole_seconds
 from dayclock.operators.cells import LATE_TABLE, STORE_SQL, row_seconds
 from dayclock.operators.parse import parse_messages, readings_of
 from dayclock.operators.windows import mark_lateness
@@ -123,10 +123,8 @@ def request_freshness(spark: SparkSession, data_dir: str, tz: str = "UTC") -> Da
     to = F.coalesce("range_to", "request_ts")
     begin = F.coalesce("range_from", to - F.expr("interval 1 hour"))
     at = instant(newest_s)
-    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), start + F.make_dt_interval(secs=newest_s.cast("decimal(18,6)")))
     return seen.select(
-        "request_id", "sensor_id", "metric", newest_s.alias("newest_epoch_s"), local.cast("string").alias("newest_time"),
+        "request_id", "sensor_id", "metric", newest_s.alias("newest_epoch_s"), time_text(newest_s, tz).alias("newest_time"),
         number_text(F.col("newest.cell_value")).alias("newest_value"),
         (whole_seconds(F.col("request_ts")) - newest_s).alias("age_s"),
         F.coalesce((at >= begin) & (at <= to), F.lit(False)).alias("in_range"))

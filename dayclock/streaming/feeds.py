@@ -2,38 +2,51 @@
 
 One streaming reader per topic, each with its own checkpoint (its saved
 position); without a checkpoint a reader starts at the beginning. Runs that
-landed twice share (topic, feed_offset) and are delivered once: each reader
-drops offsets it has already delivered (its state holds the delivered
-offsets of its topic, which grow with the feed, not with the readings).
+landed twice share (topic, feed_offset) and are delivered once: each batch leaves
+out the offsets that earlier batches delivered. The delivered table itself is the
+record of them, so a reader keeps no state that grows with the feed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from dayclock.sources.tables import RESULT_LINES, stream_path
-from dayclock.streaming.runs import run_until_caught_up
+from dayclock.sources.tables import RESULT_LINES
+from dayclock.streaming.loaders import feed_stream
+from dayclock.streaming.runs import read_or_empty, run_until_caught_up, write_partition
 
 TOPICS = ("max", "min", "sum", "avg", "late")
+DELIVERED = T.StructType([*(f for f in RESULT_LINES.fields if f.name != "topic"), T.StructField("batch", T.LongType())])
 
 
-def resume_topic(spark: SparkSession, feed_path: str, topic: str, out_dir: str) -> None:
-    """Deliver the new messages of one topic into ``out_dir/topic=<topic>``."""
-    stream = (spark.readStream.schema(RESULT_LINES).parquet(stream_path(feed_path))
-              .where(F.col("topic") == topic).dropDuplicates(["feed_offset"]))
-    query = (stream.drop("topic").writeStream.format("parquet")
-             .option("path", f"{out_dir}/delivered/topic={topic}")
+def resume_topic(spark: SparkSession, feed: str | DataFrame, topic: str, out_dir: str) -> None:
+    """Deliver the new messages of one topic into ``out_dir/delivered/topic=<topic>``.
+
+    ``feed`` is a folder of landed files or any streaming DataFrame with their columns.
+    """
+    out = f"{out_dir}/delivered/topic={topic}"
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.drop("topic").dropDuplicates(["feed_offset"])
+        span = lines.agg(F.min("feed_offset").alias("lo"), F.max("feed_offset").alias("hi")).first()
+        # Offsets mostly rise, so the range leaves few of the delivered files to read.
+        before = read_or_empty(spark, out, DELIVERED).where(
+            (F.col("batch") < batch_id) & F.col("feed_offset").between(span["lo"], span["hi"]))
+        write_partition(lines.join(before, "feed_offset", "left_anti"), f"{out}/batch={batch_id}")
+
+    query = (feed_stream(spark, feed, [topic]).writeStream.foreachBatch(deliver)
              .option("checkpointLocation", f"{out_dir}/_checkpoints/{topic}")
              .trigger(availableNow=True).start())
     run_until_caught_up(query)
 
 
-def resume_all(spark: SparkSession, feed_path: str, out_dir: str, topics=TOPICS) -> DataFrame:
+def resume_all(spark: SparkSession, feed: str | DataFrame, out_dir: str, topics=TOPICS) -> DataFrame:
     """Run every topic's reader and return everything delivered so far."""
     for topic in topics:
-        resume_topic(spark, feed_path, topic, out_dir)
-    parts = [spark.read.parquet(f"{out_dir}/delivered/topic={t}").withColumn("topic", F.lit(t))
+        resume_topic(spark, feed, topic, out_dir)
+    parts = [read_or_empty(spark, f"{out_dir}/delivered/topic={t}", DELIVERED).withColumn("topic", F.lit(t))
              for t in topics]
     delivered = parts[0]
     for part in parts[1:]:

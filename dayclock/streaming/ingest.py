@@ -14,10 +14,12 @@ from dayclock.streaming.continuous import message_stream
 from dayclock.streaming.runs import run_until_caught_up
 
 
-def land_messages(spark: SparkSession, source_path: str, landing_dir: str,
+def land_messages(spark: SparkSession, source: str | DataFrame, landing_dir: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Copy everything ``source_path`` holds into ``landing_dir``; return the landing table."""
-    query = (message_stream(spark, source_path, max_files_per_trigger).writeStream
+    """Copy everything ``source`` (a path or any streaming DataFrame) holds into
+    ``landing_dir``; return the landing table."""
+    stream = source if isinstance(source, DataFrame) else message_stream(spark, source, max_files_per_trigger)
+    query = (stream.writeStream
              .format("parquet").option("path", f"{landing_dir}/data")
              .option("checkpointLocation", f"{landing_dir}/_checkpoint")
              .trigger(availableNow=True).start())
