@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dayclock.llm.common import Workspace, sized
 from dayclock.llm.components import components
-from dayclock.llm.near_duplicates import forest
+from dayclock.llm.near_duplicates import joined
 
 BLOCKS = 4
 #: Coordinates of a block that may carry its cells.
@@ -174,10 +174,10 @@ def _links_of_length(work: Workspace, classes: DataFrame, size: int, least_cosin
         ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
         links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
         some = np.flatnonzero(links)
-        tree = forest(i, j, len(ids), lambda a, b: True)
+        tree = joined(ids.tolist(), i, j, lambda a, b: True)
         return pd.concat([
             pd.DataFrame({"id": ids[some], "other": None, "links": links[some].astype("int64")}),
-            pd.DataFrame({"id": [ids[a] for a, _ in tree], "other": [ids[b] for _, b in tree], "links": 0})],
+            pd.DataFrame({"id": [a for a, _ in tree], "other": [b for _, b in tree], "links": 0})],
         ).astype({"id": "int64", "other": "Int64", "links": "int64"})
 
     placed = work.save(classes.select("id", "copies", "embedding").mapInPandas(

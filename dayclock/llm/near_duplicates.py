@@ -4,14 +4,13 @@ Texts are sets of word shingles. Documents with equal sets form a class at once;
 each class goes on. Classes whose signatures agree in a whole band meet. There their
 signatures are compared batch by batch, and a pair is given up as soon as the posterior
 probability that it is similar enough falls below a chosen miss probability. Survivors
-are verified on their full sets. Tasks return a spanning forest of the links they find,
-not all pairs, so a large group of copies stays as small as its members.
+are verified on their full sets. Tasks return each member with the smallest one it is
+joined with, not all pairs, so a large group of copies stays as small as its members.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import combinations
+from collections.abc import Callable, Iterator, Sequence
 from math import comb
 
 import numpy as np
@@ -116,9 +115,12 @@ def likely_pairs(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
     return i[order], j[order], equal[order]
 
 
-def forest(i: np.ndarray, j: np.ndarray, n: int, linked: Callable[[int, int], bool]) -> list[tuple[int, int]]:
-    """The pairs that join two trees and pass ``linked``, tried in order."""
-    root = list(range(n))
+def joined(ids: Sequence[int], i: np.ndarray, j: np.ndarray, linked: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """Each id with the smallest id that it is joined with, itself left out.
+
+    Pairs of positions (i, j) are tried in order; those already joined are passed over.
+    """
+    root = list(range(len(ids)))
 
     def top(x: int) -> int:
         while root[x] != x:
@@ -126,16 +128,14 @@ def forest(i: np.ndarray, j: np.ndarray, n: int, linked: Callable[[int, int], bo
             x = root[x]
         return x
 
-    edges = []
     for a, b in zip(i.tolist(), j.tolist()):
         if (x := top(a)) != (y := top(b)) and linked(a, b):
-            root[x] = y
-            edges.append((a, b))
-    return edges
+            root[max(x, y, key=ids.__getitem__)] = min(x, y, key=ids.__getitem__)
+    return [(ids[a], ids[top(a)]) for a in range(len(ids)) if top(a) != a]
 
 
 def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Spanning links of each group of members (id, signature, shingles or null)."""
+    """Joined members of each group of members (id, signature, shingles or null)."""
     for batch in batches:
         edges = []
         for members in batch["members"]:
@@ -152,7 +152,7 @@ def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 common = both - len(np.union1d(sets[a], sets[b]))
                 return 100 * common >= PERCENT * (both - common)
 
-            edges += [(ids[a], ids[b]) for a, b in forest(i, j, len(ids), linked)]
+            edges += joined(ids, i, j, linked)
         yield pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
 
