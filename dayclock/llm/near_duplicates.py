@@ -24,10 +24,10 @@ from dayclock.llm.common import Workspace, sized
 from dayclock.llm.components import components
 
 SHINGLE_WORDS = 5
-#: Links need 100 * intersection >= PERCENT * union.
-PERCENT = 85
-BANDS, BAND_ROWS = 20, 6  # two sets of similarity 0.85 share no band once in 13,000 times
-HASHES = BANDS * BAND_ROWS
+HASHES = 120
+#: How often two sets that are just similar enough may share no band.
+BAND_MISS = 1e-4
+MOST_BAND_ROWS = 8
 BATCH = 24
 MISS = 1e-5
 #: Members of a group that one task compares with each other or with as many others.
@@ -36,7 +36,7 @@ CHUNK = 256
 _RANDOM = np.random.default_rng(5)
 _FACTORS = _RANDOM.integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = _RANDOM.integers(0, 1 << 63, HASHES, np.uint64)
-_PLACES = _RANDOM.integers(0, 1 << 63, max(SHINGLE_WORDS, BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
+_PLACES = _RANDOM.integers(0, 1 << 63, max(SHINGLE_WORDS, MOST_BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -83,10 +83,19 @@ def shingle_set(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: shingles(t).tobytes(), na_action=None)
 
 
-def least_matches(hashes: int) -> int:
+def band_rows(percent: int) -> int:
+    """Hashes in a band: as many as still let sets of a similarity of ``percent`` meet,
+    but for one pair in 1 / ``BAND_MISS``. More rows bring fewer chance meetings."""
+    for rows in range(MOST_BAND_ROWS, 0, -1):
+        if (1 - (percent / 100)**rows)**(HASHES // rows) <= BAND_MISS:
+            return rows
+    raise ValueError(f"{HASHES} hashes are too few for a similarity of {percent}%")
+
+
+def least_matches(hashes: int, percent: int) -> int:
     """Fewest equal hashes among ``hashes`` with which the similarity may still reach
-    the threshold: below it the posterior (flat prior) is less than ``MISS``."""
-    t, below = PERCENT / 100, 0.0
+    ``percent``: below it the posterior (flat prior) is less than ``MISS``."""
+    t, below = percent / 100, 0.0
     for m in range(hashes + 1):
         below += comb(hashes + 1, m) * t**m * (1 - t)**(hashes + 1 - m)
         if below >= MISS:
@@ -94,16 +103,18 @@ def least_matches(hashes: int) -> int:
     return hashes
 
 
-CHECKS = [(end, least_matches(end)) for end in range(BATCH, HASHES + 1, BATCH)]
+def checks(percent: int) -> list[tuple[int, int]]:
+    """After how many hashes a pair is checked, and how many must be equal by then."""
+    return [(end, least_matches(end, percent)) for end in range(BATCH, HASHES + 1, BATCH)]
 
 
-def likely_pairs(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs (i < j) that no check gives up, with their equal hashes, best first."""
+def likely_pairs(signatures: np.ndarray, bounds: list[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs (i < j) that no check in ``bounds`` gives up, with their equal hashes, best first."""
     n = len(signatures)
     found = []
     for i in range(n - 1):
         j, equal, start = np.arange(i + 1, n), np.zeros(n - i - 1, np.int64), 0
-        for end, least in CHECKS:
+        for end, least in bounds:
             equal = equal + (signatures[j, start:end] == signatures[i, start:end]).sum(axis=1)
             stay = equal >= least
             j, equal, start = j[stay], equal[stay], end
@@ -134,29 +145,30 @@ def joined(ids: Sequence[int], i: np.ndarray, j: np.ndarray, linked: Callable[[i
     return [(ids[a], ids[top(a)]) for a in range(len(ids)) if top(a) != a]
 
 
-def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _links(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
     """Joined members of each group of members (id, signature, shingles or null)."""
+    bounds = checks(percent)
     for batch in batches:
         edges = []
         for members in batch["members"]:
             ids = [m["id"] for m in members]
-            i, j, _ = likely_pairs(np.stack([np.frombuffer(m["signature"], np.uint16) for m in members]))
+            i, j, _ = likely_pairs(np.stack([np.frombuffer(m["signature"], np.uint16) for m in members]), bounds)
             sets = [None if m["shingles"] is None else np.frombuffer(m["shingles"], np.uint64) for m in members]
 
             def linked(a: int, b: int) -> bool:
                 if sets[a] is None:
                     return True
                 both = len(sets[a]) + len(sets[b])
-                if 100 * min(len(sets[a]), len(sets[b])) < PERCENT * max(len(sets[a]), len(sets[b])):
+                if 100 * min(len(sets[a]), len(sets[b])) < percent * max(len(sets[a]), len(sets[b])):
                     return False
                 common = both - len(np.union1d(sets[a], sets[b]))
-                return 100 * common >= PERCENT * (both - common)
+                return 100 * common >= percent * (both - common)
 
             edges += joined(ids, i, j, linked)
         yield pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
 
-def links_within(groups: DataFrame) -> DataFrame:
+def links_within(groups: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) among the members of each group that connect all that are linked.
 
     ``groups`` has group_key, group_size, id, signature and shingles. Large groups are
@@ -168,21 +180,24 @@ def links_within(groups: DataFrame) -> DataFrame:
                       lambda other: F.struct(F.least(own, other).alias("x"), F.greatest(own, other).alias("y")))
     return (groups.withColumn("chunks", F.explode(met)).groupBy("group_key", "chunks")
             .agg(F.collect_list(F.struct("id", "signature", "shingles")).alias("members"))
-            .where("size(members) > 1").select("members").mapInPandas(_links, "a long, b long"))
+            .where("size(members) > 1").select("members")
+            .mapInPandas(lambda batches: _links(batches, percent), "a long, b long"))
 
 
-def _bands(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _bands(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    n_bands = HASHES // rows
     for batch in batches:
         if len(batch):
             values = np.stack([np.frombuffer(s, np.uint16) for s in batch["signature"]]).astype(np.uint64)
-            keys = mixed((values.reshape(-1, BANDS, BAND_ROWS) * _PLACES[:BAND_ROWS]).sum(axis=2, dtype=np.uint64)
-                         + np.arange(BANDS, dtype=np.uint64))
-            yield pd.DataFrame({"band": keys.ravel().astype(np.int64), "id": np.repeat(batch["id"].to_numpy(), BANDS)})
+            keys = mixed((values[:, :n_bands * rows].reshape(-1, n_bands, rows) * _PLACES[:rows]).sum(axis=2, dtype=np.uint64)
+                         + np.arange(n_bands, dtype=np.uint64))
+            yield pd.DataFrame({"band": keys.ravel().astype(np.int64), "id": np.repeat(batch["id"].to_numpy(), n_bands)})
 
 
-def near_duplicate_groups(work: Workspace, docs: DataFrame) -> DataFrame:
+def near_duplicate_groups(work: Workspace, docs: DataFrame, percent: int) -> DataFrame:
     """Group of every document (doc_id, text): doc_id, n_shingles, component_id, kept.
 
+    Two texts are linked if they share at least ``percent`` of all their shingles.
     component_id is the smallest doc_id reachable over links, kept says that it is the
     document's own. Null and blank texts link with nothing, nor do rows without doc_id,
     which are kept. Rows that share a doc_id are one document: they stay or go together.
@@ -192,7 +207,9 @@ def near_duplicate_groups(work: Workspace, docs: DataFrame) -> DataFrame:
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
         .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("signature").alias("signature")),
         "classes")
-    bands = work.save(classes.select("id", "signature").mapInPandas(_bands, "band long, id long"), "bands")
+    rows = band_rows(percent)
+    bands = work.save(classes.select("id", "signature").mapInPandas(
+        lambda batches: _bands(batches, rows), "band long, id long"), "bands")
     # Bands that hold the same members say the same; one of them is enough.
     shared = (bands.groupBy("band").agg(F.count("*").alias("group_size"), F.sum(F.xxhash64("id").cast("decimal(38,0)"))
                                         .alias("members")).where("group_size > 1")
@@ -200,7 +217,7 @@ def near_duplicate_groups(work: Workspace, docs: DataFrame) -> DataFrame:
     met = bands.join(sized(work.save(shared, "shared")), "band").withColumnRenamed("band", "group_key")
     signatures = classes.select("id", "signature")
     likely = components(work, links_within(
-        met.join(signatures, "id").withColumn("shingles", F.lit(None).cast("binary"))), "likely")
+        met.join(signatures, "id").withColumn("shingles", F.lit(None).cast("binary")), percent), "likely")
     likely = work.save(likely, "likely")
     sets = work.save(docs.select("doc_id", "text").join(
         sized(likely.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi")
@@ -208,7 +225,7 @@ def near_duplicate_groups(work: Workspace, docs: DataFrame) -> DataFrame:
     sizes = likely.groupBy("component").agg(F.count("*").alias("group_size"))
     exact = work.save(components(work, links_within(
         likely.join(sizes, "component").withColumnRenamed("component", "group_key")
-        .join(signatures, "id").join(sets, "id")), "exact"), "exact")
+        .join(signatures, "id").join(sets, "id"), percent), "exact"), "exact")
     grouped = work.save(
         classes.join(exact, "id", "left").where("copies > 1 or component is not null")
         .select("set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component")), "grouped")
@@ -221,11 +238,12 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, on shingles of five words and a
     similarity of at least 0.85: doc_id, n_shingles, component_id, kept."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return near_duplicate_groups(Workspace(spark, "document_groups"), docs)
+    return near_duplicate_groups(Workspace(spark, "document_groups"), docs, percent=85)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest doc_id."""
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest doc_id.
+    Texts that share at least ``percent`` of their shingles are near-duplicates."""
     work = Workspace(spark, "drop_near_duplicates")
-    gone = near_duplicate_groups(work, docs).where("not kept").select(F.col("doc_id").alias("gone_doc_id")).distinct()
+    gone = near_duplicate_groups(work, docs, percent).where("not kept").select(F.col("doc_id").alias("gone_doc_id")).distinct()
     return docs.join(sized(work.save(gone, "gone")), F.col("doc_id") == F.col("gone_doc_id"), "left_anti")

@@ -59,12 +59,13 @@ def texts():
     return rows
 
 
-def test_near_duplicates_equal_brute_force(spark, texts):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_duplicates_equal_brute_force(spark, texts, percent):
     found = near_duplicates.near_duplicate_groups(
-        Workspace(spark, "test"), spark.createDataFrame(texts, "doc_id long, text string")).collect()
+        Workspace(spark, "test"), spark.createDataFrame(texts, "doc_id long, text string"), percent).collect()
     sets = {i: shingle_set(t) for i, t in texts}
     links = [(a, b) for a, b in combinations(sets, 2)
-             if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+             if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
     of = grouped(sets, links)
     assert sorted(map(tuple, found)) == sorted((i, len(s), of[i], of[i] == i) for i, s in sets.items())
 
@@ -72,9 +73,9 @@ def test_near_duplicates_equal_brute_force(spark, texts):
 def test_near_duplicates_in_chunks(spark, texts, monkeypatch):
     """Groups cut into many chunks give the same components."""
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    whole = near_duplicates.near_duplicate_groups(Workspace(spark, "test"), docs).collect()
+    whole = near_duplicates.near_duplicate_groups(Workspace(spark, "test"), docs, 85).collect()
     monkeypatch.setattr(near_duplicates, "CHUNK", 2)
-    assert sorted(near_duplicates.near_duplicate_groups(Workspace(spark, "test"), docs).collect()) == sorted(whole)
+    assert sorted(near_duplicates.near_duplicate_groups(Workspace(spark, "test"), docs, 85).collect()) == sorted(whole)
 
 
 def test_one_of_each_group_stays(spark):
@@ -86,10 +87,22 @@ def test_one_of_each_group_stays(spark):
     assert near_duplicates.drop_near_duplicates(spark, docs.limit(0)).count() == 0
 
 
-def test_posterior_bound_keeps_similar_pairs():
-    """A pair at the threshold is given up in fewer than one of 10,000 cases."""
-    for hashes, least in near_duplicates.CHECKS:
-        given_up = sum(math.comb(hashes, m) * 0.85**m * 0.15**(hashes - m) for m in range(least))
+def test_the_corpus_loses_copies_of_four_fifths(spark):
+    """Two texts that share 82 of 100 shingles: near copies for the corpus, not for groups of 85%."""
+    words = [f"w{i}" for i in range(95)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:86] + [f"x{i}" for i in range(9)]))],
+                                 "doc_id long, text string")
+    assert [r["doc_id"] for r in near_duplicates.drop_near_duplicates(spark, docs).collect()] == [1]
+    assert near_duplicates.drop_near_duplicates(spark, docs, percent=85).count() == 2
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_bounds_keep_similar_pairs(percent):
+    """A pair at the threshold is given up, or meets in no band, in fewer than one of 10,000 cases."""
+    t, rows = percent / 100, near_duplicates.band_rows(percent)
+    assert (1 - t**rows)**(near_duplicates.HASHES // rows) < 1e-4
+    for hashes, least in near_duplicates.checks(percent):
+        given_up = sum(math.comb(hashes, m) * t**m * (1 - t)**(hashes - m) for m in range(least))
         assert given_up < 1e-4
 
 
