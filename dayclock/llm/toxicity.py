@@ -39,11 +39,13 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def telling_words(slots: list[np.ndarray], grades: np.ndarray, least_share: float = 0.05,
+def telling_words(slots: list[np.ndarray], grades: np.ndarray, least_texts: int = 5,
                   least_z: float = 6) -> np.ndarray:
-    """Which words tell grades apart: their share differs between the grades above and
-    below some threshold by ``least_z`` standard errors, and reaches ``least_share`` on
-    one side. Rare words, and words that only a few copied texts bring, are left out."""
+    """Which words tell grades apart: at least ``least_texts`` texts have them, and their
+    share differs between the grades above and below some threshold by ``least_z``
+    standard errors. Texts with the same words and grade count once."""
+    distinct = {(s.tobytes(), g): i for i, (s, g) in enumerate(zip(slots, grades.tolist()))}
+    slots, grades = [slots[i] for i in distinct.values()], grades[list(distinct.values())]
     telling = np.zeros(1 << WORD_BITS, bool)
     counts = lambda rows: np.bincount(np.concatenate([*rows, np.empty(0, np.int64)]), minlength=1 << WORD_BITS)
     for k in range(1, int(grades.max(initial=0)) + 1):
@@ -53,8 +55,7 @@ def telling_words(slots: list[np.ndarray], grades: np.ndarray, least_share: floa
             p, q, both = counts(above), counts(below), len(slots)
             share = (p + q) / both
             error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / len(above) + 1 / len(below)))
-            p, q = p / len(above), q / len(below)
-            telling |= (np.abs(p - q) >= least_z * error) & (np.maximum(p, q) >= least_share) & (share * both >= 5)
+            telling |= (np.abs(p / len(above) - q / len(below)) >= least_z * error) & (p + q >= least_texts)
     return telling
 
 
