@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of n-grams.
 
-One table of 64-bit masks serves all languages: bit ``i`` of a slot says that language
-``i`` has an n-gram there. The slots of an n-gram, combined with AND, name every language
+Tables of 64-bit masks serve 64 languages each: bit ``i`` of a slot says that language
+``i`` of the table has an n-gram there. The slots of an n-gram, combined with AND, name every language
 that contains it, false positives aside. A text gets the language whose n-grams cover
 it best, after the expected false positives of each language are taken off.
 """
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 #: What a text without letters, or any text without a learned language, gets.
 UNKNOWN = "und"
-MAX_LANGUAGES = 64
+#: Languages in one table of masks.
+MASK_BITS = 64
 SLOT_BITS = 18
 #: Odd multipliers, one per hash function of the filters.
 FACTORS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
@@ -30,14 +31,28 @@ PLAIN = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 3
 
 @dataclass
 class LanguageFilters:
-    languages: list[str]  # bit i stands for languages[i]
-    masks: np.ndarray  # uint64, 2**SLOT_BITS slots
+    languages: list[str]  # bit i % 64 of table i // 64 stands for languages[i]
+    masks: np.ndarray  # uint64, tables of 2**SLOT_BITS slots, one after the other
+
+    def tables(self) -> np.ndarray:
+        return self.masks.reshape(-1, 1 << SLOT_BITS)
 
     def false_rates(self) -> np.ndarray:
         """Share of foreign n-grams that each language's filter claims all the same."""
-        return np.array([np.mean(self.masks >> np.uint64(i) & np.uint64(1)) ** len(FACTORS)
+        return np.array([np.mean(self.tables()[i // MASK_BITS] >> np.uint64(i % MASK_BITS) & np.uint64(1)) ** len(FACTORS)
                          for i in range(len(self.languages))])
 
+    def hits(self, grams: np.ndarray) -> np.ndarray:
+        """How many of the n-grams each language's filter claims."""
+        places, found = slots(grams), []
+        for number, table in enumerate(self.tables()):
+            first, *more = (table[at] for at in places)
+            for other in more:
+                first &= other
+            found += [np.count_nonzero(first & np.uint64(1 << i))
+                      for i in range(min(MASK_BITS, len(self.languages) - number * MASK_BITS))]
+        return np.array(found)
+
 
 def ngrams(text: str) -> np.ndarray:
     """All runs of four bytes of the plain lower-case text, blanks at both ends."""
@@ -55,18 +70,26 @@ def _document_ngrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"lang": lang, "gram": np.unique(ngrams(text)).astype("int64")})
 
 
+def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The n-grams of each language in a batch as one row of 32-bit numbers."""
+    for batch in batches:
+        rows = [(lang, grams.to_numpy(np.uint32).tobytes()) for lang, grams in batch.groupby("lang")["gram"]]
+        yield pd.DataFrame(rows, columns=["lang", "grams"])
+
+
 def learn_filters(labelled: DataFrame, max_docs: int = 1500, min_share: float = 0.02) -> LanguageFilters:
     """Filters of the n-grams that at least ``min_share`` of a language's documents have.
 
     ``labelled`` needs text and lang; null ones are left out. About ``max_docs``
-    documents per language are read, chosen by a hash of their text. At most 64
-    languages are learned, those with the most documents.
+    documents per language are read, chosen by a hash of their text. Every language is
+    learned; the filters take 2 MB for every 64 of them.
     """
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    masks = np.zeros(1 << SLOT_BITS, np.uint64)
+    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    filters = LanguageFilters([r["lang"] for r in sizes],
+                              np.zeros(max(1, -(-len(sizes) // MASK_BITS)) << SLOT_BITS, np.uint64))
     if not sizes:
-        return LanguageFilters([], masks)
+        return filters
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], max_docs / r["count"])])
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
     sample = known.where(chance < share[F.col("lang")])
@@ -75,23 +98,22 @@ def learn_filters(labelled: DataFrame, max_docs: int = 1500, min_share: float =
                          [F.lit(""), F.lit(0.0)])
     # Each document adds its n-grams once, so 1 / min_share times a document's n-grams stay at most.
     common = (sample.mapInPandas(_document_ngrams, "lang string, gram long").groupBy("lang", "gram").count()
-              .where(F.col("count") >= least[F.col("lang")]).select("lang", "gram").toPandas())
-    languages = [r["lang"] for r in sizes]
-    for i, lang in enumerate(languages):
-        for at in slots(common.loc[common["lang"] == lang, "gram"].to_numpy(np.uint32)):
-            masks[at] |= np.uint64(1 << i)
-    return LanguageFilters(languages, masks)
+              .where(F.col("count") >= least[F.col("lang")]).select("lang", "gram")
+              .mapInPandas(_packed, "lang string, grams binary").collect())
+    number = {lang: i for i, lang in enumerate(filters.languages)}
+    for r in common:
+        i = number[r["lang"]]
+        for at in slots(np.frombuffer(r["grams"], np.uint32)):
+            filters.tables()[i // MASK_BITS][at] |= np.uint64(1 << i % MASK_BITS)
+    return filters
 
 
 def identify(text: str | None, filters: LanguageFilters, false_rates: np.ndarray) -> tuple[str, float]:
     """Language of one text and the share of its n-grams that the language explains."""
     if not filters.languages or text is None or not LETTER.search(text):
         return UNKNOWN, 0.0
-    first, *more = (filters.masks[at] for at in slots(ngrams(text)))
-    for other in more:
-        first &= other
-    hits = np.array([np.count_nonzero(first & np.uint64(1 << i)) for i in range(len(filters.languages))])
-    real = np.clip((hits / max(1, len(first)) - false_rates) / (1 - np.minimum(false_rates, 0.999)), 0, 1)
+    grams = ngrams(text)
+    real = np.clip((filters.hits(grams) / max(1, len(grams)) - false_rates) / (1 - np.minimum(false_rates, 0.999)), 0, 1)
     best = int(np.argmax(real))
     return filters.languages[best], float(real[best])
 
@@ -100,7 +122,7 @@ def language_of(spark: SparkSession, text: str, filters: LanguageFilters) -> Col
     """A struct (lang, score) for the text column ``text``; ``und`` and 0 for null
     texts and texts without letters. Equal scores go to the language with more
     labelled documents."""
-    shared = spark.sparkContext.broadcast((filters, filters.false_rates()))  # 2 MB whatever was learned
+    shared = spark.sparkContext.broadcast((filters, filters.false_rates()))  # 2 MB for 64 languages
 
     @F.pandas_udf("lang string, score double")
     def found(texts: pd.Series) -> pd.DataFrame:
