@@ -24,6 +24,9 @@ MASK_BITS = 64
 SLOT_BITS = 18
 #: Odd multipliers, one per hash function of the filters.
 FACTORS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
+#: Shorter texts may share no n-gram with other texts in their language.
+LEAST_NGRAMS = 50
+BLANKS = 0x20202020
 LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters in lower case, other ASCII characters as blanks, the rest unchanged.
 PLAIN = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -148,8 +151,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def explained(text: str | None, filters: LanguageFilters, false_rates: np.ndarray) -> bool:
+    """Whether some learned language has more n-grams of the text than chance would give
+    it (by four standard deviations), or the text has letters but is too short to tell."""
+    if text is None or not LETTER.search(text):
+        return False
+    grams = np.unique(ngrams(text))
+    grams = grams[grams != BLANKS]
+    chance = len(grams) * false_rates
+    return len(grams) < LEAST_NGRAMS or bool((filters.hits(grams) > chance + 4 * np.sqrt(chance * (1 - false_rates))).any())
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents in which a language is found; null texts and texts without
-    letters go."""
+    """The documents in a learned language. Null texts, texts without letters and texts
+    that no learned language explains go. Where no document has a lang, all stay."""
     filters = learn_filters(docs)
-    return docs.where(language_of(spark, "text", filters)["lang"] != UNKNOWN)
+    if not filters.languages:
+        return docs
+    shared = spark.sparkContext.broadcast((filters, filters.false_rates()))
+
+    @F.pandas_udf("boolean")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([explained(t, *shared.value) for t in texts], dtype=bool)
+
+    return docs.where(known("text"))
