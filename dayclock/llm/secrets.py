@@ -1,7 +1,8 @@
-"""Find secrets in text: long tokens, freed of false positives by a random forest.
+"""Find secrets in text: long tokens and assigned values, sorted out by a random forest.
 
-Every run of 16 or more key-like characters is a candidate, and so are many long words,
-checksums and numbers. A forest trained on labelled findings tells them apart by length,
+Every run of 16 or more key-like characters is a candidate, and so is whatever stands
+after a name like ``password`` and ``=`` or ``:``. Many of them are long words, checksums,
+numbers and plain values. A forest trained on labelled findings tells them apart by length,
 changes of character class, share of letters that read like words, path, and neighbours.
 """
 
@@ -15,7 +16,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+RUN = "[A-Za-z0-9+/_-]"
+KEY = r"(?i:pass|pwd|secret|token|key|credential|auth(?!or))"
+#: From a key-like name to its value, without the quote that may open the value.
+ASSIGNS = KEY + r"[\w.-]{0,20}[\"'`\]]{0,2}[ \t]{0,4}[:=]{1,2}>?[ \t]{0,4}"
+#: Where a value without quotes ends before the next blank: at closing marks or another parameter.
+ENDS = r"[.,;:)\]}>\"'`]{1,5}(?:\s|$)|&\w{1,40}="
+#: A run that is itself the name of a value.
+NAMED = rf"{RUN}++=(?:{RUN}|[\"'`]\w)|[\w-]{{0,80}}{KEY}[\w-]{{0,40}}[\"'`]?[ \t]{{0,4}}[:=]"
+#: Short checks come first, as the engine tries each place of a text.
+CANDIDATE = "|".join([
+    *(rf"(?<=[=:> \t]{q})(?<={ASSIGNS}{q})[^{q}\r\n]++(?={q})" for q in "\"'`"),
+    rf"(?<=[=:> \t\"'`])(?<=[=:]>?[ \t]{{0,4}}[\"'`]?)(?<={ASSIGNS}[\"'`]?)(?![\"'`])(?:(?!{ENDS})\S)++",
+    rf"(?<=\w=){RUN}{{8,}}+={{0,2}}",
+    rf"(?<!{RUN})(?={RUN}{{16}})(?!{NAMED}){RUN}++={{0,2}}",
+])
 #: Characters of text kept on either side of a candidate.
 AROUND = 40
 TRIPLE = r"(?=([a-z]{3}))"

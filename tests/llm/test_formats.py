@@ -30,7 +30,29 @@ def test_candidates_know_their_neighbours(spark):
     docs = spark.createDataFrame([(1, None, "key=ABCDEFGHIJKLMNOPQ; then 0123456789abcdef")], "doc_id int, path string, text string")
     rows = secrets.candidates(docs).orderBy("nth").collect()
     assert [(r["candidate"], r["before"], r["after"]) for r in rows] == [
-        ("key=ABCDEFGHIJKLMNOPQ", "", "; then "), ("0123456789abcdef", "; then ", "")]
+        ("ABCDEFGHIJKLMNOPQ", "key=", "; then "), ("0123456789abcdef", "; then ", "")]
+
+
+def test_assigned_values_are_candidates(spark):
+    """All passwords and keys are invented for the test."""
+    expected = {
+        'password = "Tr0ub4dor&3"': ["Tr0ub4dor&3"],
+        "pwd: s3cr3t!Pass#2024word, then": ["s3cr3t!Pass#2024word"],
+        "API_KEY=24be64439e3e49cf46b0": ["24be64439e3e49cf46b0"],
+        "VERY_LONG_SERVICE_PASSWORD=x!1": ["x!1"],
+        '{"secret": "a b\'c"}': ["a b'c"],
+        "?token=abc1&user=bob": ["abc1"],
+        "checksum_of_the_file=24be64439e3e49cf46b0": ["24be64439e3e49cf46b0"],
+        'x "QUJDREVGR0hJSktMTU5PUA==" y': ["QUJDREVGR0hJSktMTU5PUA=="],
+        "24be64439e3e49cf46b0: expired": ["24be64439e3e49cf46b0"],
+        "the author: someone, a = b": [],
+        "password: " + "ab!" * 50_000: ["ab!" * 50_000],
+    }
+    docs = spark.createDataFrame([(i, None, t) for i, t in enumerate(expected)], "doc_id int, path string, text string")
+    found = {i: [] for i in range(len(expected))}
+    for r in secrets.candidates(docs).orderBy("doc_id", "nth").collect():
+        found[r["doc_id"]].append(r["candidate"])
+    assert list(found.values()) == list(expected.values())
 
 
 def test_common_turns_become_the_prompt(spark):
