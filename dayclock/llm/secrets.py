@@ -80,7 +80,7 @@ def features(found: DataFrame, triples: str) -> DataFrame:
         "quoted": F.col("after").rlike("^[\"'`]").cast("double"),
         "word_before": word(1),
         "second_before": word(2),
-        "folder": F.lower(F.coalesce(F.regexp_extract("path", r"^(.*?)[^/]*$", 1), F.lit(""))),
+        "folder": F.lower(F.coalesce(F.regexp_extract("path", "^(.*/|[^/]+$)", 1), F.lit(""))),
     })
 
 

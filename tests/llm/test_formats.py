@@ -55,6 +55,13 @@ def test_assigned_values_are_candidates(spark):
     assert list(found.values()) == list(expected.values())
 
 
+def test_a_path_without_folder_counts_whole(spark):
+    docs = spark.createDataFrame([(i, p, "0123456789abcdef") for i, p in enumerate(["Src/app/main.py", "src0", "", None])],
+                                 "doc_id int, path string, text string")
+    rows = secrets.features(secrets.candidates(docs), "0" * 26**3).orderBy("doc_id").collect()
+    assert [r["folder"] for r in rows] == ["src/app/", "src0", "", ""]
+
+
 def test_common_turns_become_the_prompt(spark):
     """The chats are invented for the test."""
     a, b = [("user", "hi"), ("assistant", "hello"), ("user", "2+2?")], [("assistant", "4"), ("user", "thanks")]
