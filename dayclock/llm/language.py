@@ -8,7 +8,6 @@ it best, after the expected false positives of each language are taken off.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ FACTORS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 #: Shorter texts may share no n-gram with other texts in their language.
 LEAST_NGRAMS = 50
 BLANKS = 0x20202020
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters in lower case, other ASCII characters as blanks, the rest unchanged.
 PLAIN = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
@@ -57,6 +55,11 @@ class LanguageFilters:
         return np.array(found)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; number signs such as a raised 2 are none."""
+    return any(map(str.isalpha, text))
+
+
 def ngrams(text: str) -> np.ndarray:
     """All runs of four bytes of the plain lower-case text, blanks at both ends."""
     b = np.frombuffer(b" " + text.encode("utf-8", "replace").translate(PLAIN) + b" ", np.uint8).astype(np.uint32)
@@ -84,18 +87,18 @@ def learn_filters(labelled: DataFrame, max_docs: int = 1500, min_share: float =
     """Filters of the n-grams that at least ``min_share`` of a language's documents have.
 
     ``labelled`` needs text and lang; null ones are left out. About ``max_docs``
-    documents per language are read, chosen by a hash of their text. Every language is
+    different texts per language are read, chosen by a hash. Every language is
     learned; the filters take 2 MB for every 64 of them.
     """
     known = labelled.select("text", "lang").where("text is not null and lang is not null")
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("count")).orderBy(F.desc("count"), "lang").collect()
     filters = LanguageFilters([r["lang"] for r in sizes],
                               np.zeros(max(1, -(-len(sizes) // MASK_BITS)) << SLOT_BITS, np.uint64))
     if not sizes:
         return filters
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], max_docs / r["count"])])
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    sample = known.where(chance < share[F.col("lang")])
+    sample = known.where(chance < share[F.col("lang")]).distinct()
     n_docs = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
     least = F.create_map(*[F.lit(x) for k, n in n_docs.items() for x in (k, max(1.0, min_share * n))] or
                          [F.lit(""), F.lit(0.0)])
@@ -113,7 +116,7 @@ def learn_filters(labelled: DataFrame, max_docs: int = 1500, min_share: float =
 
 def identify(text: str | None, filters: LanguageFilters, false_rates: np.ndarray) -> tuple[str, float]:
     """Language of one text and the share of its n-grams that the language explains."""
-    if not filters.languages or text is None or not LETTER.search(text):
+    if not filters.languages or text is None or not has_letter(text):
         return UNKNOWN, 0.0
     grams = ngrams(text)
     real = np.clip((filters.hits(grams) / max(1, len(grams)) - false_rates) / (1 - np.minimum(false_rates, 0.999)), 0, 1)
@@ -154,7 +157,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def explained(text: str | None, filters: LanguageFilters, false_rates: np.ndarray) -> bool:
     """Whether some learned language has more n-grams of the text than chance would give
     it (by four standard deviations), or the text has letters but is too short to tell."""
-    if text is None or not LETTER.search(text):
+    if text is None or not has_letter(text):
         return False
     grams = np.unique(ngrams(text))
     grams = grams[grams != BLANKS]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 from xxhash import xxh3_64_intdigest
 
-from dayclock.llm.common import Workspace, sized
+from dayclock.llm.common import Workspace, free_name, sized
 from dayclock.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -245,5 +245,6 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = 80
     """One document of each near-duplicate group, the one with the smallest doc_id.
     Texts that share at least ``percent`` of their shingles are near-duplicates."""
     work = Workspace(spark, "drop_near_duplicates")
-    gone = near_duplicate_groups(work, docs, percent).where("not kept").select(F.col("doc_id").alias("gone_doc_id")).distinct()
-    return docs.join(sized(work.save(gone, "gone")), F.col("doc_id") == F.col("gone_doc_id"), "left_anti")
+    gone_id = free_name(docs, "gone_doc_id")
+    gone = near_duplicate_groups(work, docs, percent).where("not kept").select(F.col("doc_id").alias(gone_id)).distinct()
+    return docs.join(sized(work.save(gone, "gone")), F.col("doc_id") == F.col(gone_id), "left_anti")

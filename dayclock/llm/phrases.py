@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayclock.llm.common import Workspace, sized
+from dayclock.llm.common import Workspace, free_name, sized
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What separates words: everything in ASCII but letters and digits.
@@ -144,10 +144,11 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
-    """The documents that hold no passage of the items."""
+    """The documents that hold no passage of the items. Repeated rows stay or go together."""
     work = Workspace(spark, "drop_contaminated")
+    hit_id, hit_key = free_name(docs, "hit_doc_id"), free_name(docs, "hit_text_key")
     hits = work.save(benchmark_hits(work, docs.select("doc_id", "text"), items, length).select(
-        F.col("doc_id").alias("hit_doc_id"), F.col("text_key").alias("hit_text_key")), "hits")
+        F.col("doc_id").alias(hit_id), F.col("text_key").alias(hit_key)), "hits")
     own_id, own_key = document_keys()
-    same = (own_id == F.col("hit_doc_id")) & (own_key == F.col("hit_text_key"))
+    same = (own_id == F.col(hit_id)) & (own_key == F.col(hit_key))
     return docs.join(sized(hits), same, "left_anti")

@@ -18,19 +18,21 @@ from pyspark.sql import functions as F
 
 RUN = "[A-Za-z0-9+/_-]"
 KEY = r"(?i:pass|pwd|secret|token|key|credential|auth(?!or))"
-#: From a key-like name to its value, without the quote that may open the value.
-ASSIGNS = KEY + r"[\w.-]{0,20}[\"'`\]]{0,2}[ \t]{0,4}[:=]{1,2}>?[ \t]{0,4}"
+#: From the start of a key-like name to its value, without the quote that may open the value.
+#: Names and blanks may have any length; each is read once, as no part of it is given back.
+ASSIGNS = rf"(?<![\w.-])(?=[\w.-]*?{KEY})[\w.-]++[\"'`\]]*+[ \t]*+[:=]{{1,2}}+>?[ \t]*+"
 #: Where a value without quotes ends before the next blank: at closing marks or another parameter.
-ENDS = r"[.,;:)\]}>\"'`]{1,5}(?:\s|$)|&\w{1,40}="
+ENDS = r"[.,;:)\]}>\"'`]++(?:\s|$)|&\w++="
 #: A run that is itself the name of a value.
-NAMED = rf"{RUN}++=(?:{RUN}|[\"'`]\w)|[\w-]{{0,80}}{KEY}[\w-]{{0,40}}[\"'`]?[ \t]{{0,4}}[:=]"
-#: Short checks come first, as the engine tries each place of a text.
+NAMED = rf"{RUN}++=(?:{RUN}|[\"'`]\w)|[\w-]*?{KEY}[\w-]*+[\"'`]?[ \t]*+[:=]"
 CANDIDATE = "|".join([
-    *(rf"(?<=[=:> \t]{q})(?<={ASSIGNS}{q})[^{q}\r\n]++(?={q})" for q in "\"'`"),
-    rf"(?<=[=:> \t\"'`])(?<=[=:]>?[ \t]{{0,4}}[\"'`]?)(?<={ASSIGNS}[\"'`]?)(?![\"'`])(?:(?!{ENDS})\S)++",
+    *(rf"{ASSIGNS}{q}[^{q}\r\n]++(?={q})" for q in "\"'`"),
+    rf"{ASSIGNS}[\"'`]?+(?:(?!{ENDS})\S)++",
     rf"(?<=\w=){RUN}{{8,}}+={{0,2}}",
     rf"(?<!{RUN})(?={RUN}{{16}})(?!{NAMED}){RUN}++={{0,2}}",
 ])
+#: What comes before the value in a candidate that was found by its name.
+LEADING = rf"^{ASSIGNS}[\"'`]?+(?=\S)"
 #: Characters of text kept on either side of a candidate.
 AROUND = 40
 TRIPLE = r"(?=([a-z]{3}))"
@@ -44,10 +46,12 @@ def candidates(docs: DataFrame) -> DataFrame:
     """All candidates of docs (doc_id, path, text): doc_id, path, nth (order in the text),
     candidate, before and after (up to 40 characters). Null texts have none."""
     found = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
+    named = F.regexp_extract("found", LEADING, 0)
     return (docs.select("doc_id", "path", found.alias("found"), F.split("text", CANDIDATE).alias("gaps"))
-            .where("size(found) > 0").select("doc_id", "path", "gaps", F.posexplode("found").alias("nth", "candidate"))
-            .select("doc_id", "path", "nth", "candidate",
-                    F.right(F.get("gaps", F.col("nth")), F.lit(AROUND)).alias("before"),
+            .where("size(found) > 0").select("doc_id", "path", "gaps", F.posexplode("found").alias("nth", "found"))
+            .withColumn("name", named)
+            .select("doc_id", "path", "nth", F.substr("found", F.length("name") + 1).alias("candidate"),
+                    F.right(F.concat(F.get("gaps", F.col("nth")), "name"), F.lit(AROUND)).alias("before"),
                     F.left(F.get("gaps", F.col("nth") + 1), F.lit(AROUND)).alias("after")))
 
 
@@ -87,7 +91,7 @@ def features(found: DataFrame, triples: str) -> DataFrame:
 @dataclass
 class SecretModel:
     triples: str
-    forest: RandomForestClassificationModel
+    forest: RandomForestClassificationModel | None  # None where there was nothing to learn from
 
 
 HASHER = dict(inputCols=NUMBERS + NAMES, outputCol="features", numFeatures=1024)
@@ -95,11 +99,14 @@ HASHER = dict(inputCols=NUMBERS + NAMES, outputCol="features", numFeatures=1024)
 
 def train(labelled: DataFrame, trees: int = 40, depth: int = 8) -> SecretModel:
     """A forest from labelled findings (doc_id, path, text, secret): texts with the secret
-    they hold, or null. Every other candidate in them counts as a false positive."""
+    they hold, or null. Every other candidate in them counts as a false positive. Without
+    any candidate there is nothing to learn, and the model finds no secrets."""
     found = candidates(labelled).join(labelled.select("doc_id", "secret"), "doc_id")
     triples = word_triples(found)
     rows = features(found, triples).withColumn(
         "label", F.coalesce(F.col("candidate") == F.col("secret"), F.lit(False)).cast("double"))
+    if rows.isEmpty():
+        return SecretModel(triples, None)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=11, subsamplingRate=0.7)
     return SecretModel(triples, forest.fit(FeatureHasher(**HASHER).transform(rows).select("features", "label")))
 
@@ -107,6 +114,8 @@ def train(labelled: DataFrame, trees: int = 40, depth: int = 8) -> SecretModel:
 def scan(docs: DataFrame, model: SecretModel, least: float = 0.5) -> DataFrame:
     """Secrets in docs (doc_id, path, text): doc_id, nth (order among the candidates of
     the text), secret, score (at least ``least``). Repeated rows are reported each."""
+    if model.forest is None:
+        return candidates(docs).limit(0).select("doc_id", "nth", F.col("candidate").alias("secret"), F.lit(0.0).alias("score"))
     judged = model.forest.transform(FeatureHasher(**HASHER).transform(features(candidates(docs), model.triples)))
     score: Column = vector_to_array("probability")[1]
     return judged.select("doc_id", "nth", F.col("candidate").alias("secret"), score.alias("score")).where(F.col("score") >= least)

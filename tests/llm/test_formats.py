@@ -46,6 +46,9 @@ def test_assigned_values_are_candidates(spark):
         'x "QUJDREVGR0hJSktMTU5PUA==" y': ["QUJDREVGR0hJSktMTU5PUA=="],
         "24be64439e3e49cf46b0: expired": ["24be64439e3e49cf46b0"],
         "the author: someone, a = b": [],
+        'password_for_the_production_database = "Tr0ub4dor&3"': ["Tr0ub4dor&3"],
+        'password      = "Tr0ub4dor&3"': ["Tr0ub4dor&3"],
+        "a_name_that_goes_on_and_on_up_to_its_token" + 60 * " " + ":=" + 60 * " " + "x!2": ["x!2"],
         "password: " + "ab!" * 50_000: ["ab!" * 50_000],
     }
     docs = spark.createDataFrame([(i, None, t) for i, t in enumerate(expected)], "doc_id int, path string, text string")
@@ -55,6 +58,14 @@ def test_assigned_values_are_candidates(spark):
     assert list(found.values()) == list(expected.values())
 
 
+def test_nothing_to_learn_from(spark):
+    schema = "doc_id long, path string, text string, secret string"
+    for rows in ([], [(1, None, None, None)], [(1, "src0", "no candidates", None)]):
+        docs = spark.createDataFrame(rows, schema)
+        found = secrets.scan(docs, secrets.train(docs))
+        assert found.columns == ["doc_id", "nth", "secret", "score"] and found.count() == 0
+
+
 def test_a_path_without_folder_counts_whole(spark):
     docs = spark.createDataFrame([(i, p, "0123456789abcdef") for i, p in enumerate(["Src/app/main.py", "src0", "", None])],
                                  "doc_id int, path string, text string")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from dayclock.llm.common import Workspace
 
@@ -28,3 +30,13 @@ def test_empty_documents_pass_through(spark, sf001, tmp_path):
         rows = spark.read.parquet(f"{sf001}/{name}.parquet")
         (rows.limit(0) if name == "documents" else rows).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_stages_take_any_further_columns(spark, sf001):
+    """Columns named like those that the operators add for themselves are kept as they are."""
+    names = ["gone_doc_id", "hit_doc_id", "hit_text_key", "row_key", "times", "bucket", "first_number", "order_key", "place", "size", "id"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumns({n: F.lit(n) for n in names})
+    for _, stage in corpus_pipeline.STAGES:
+        found = stage(spark, docs, sf001)
+        assert found.columns[:len(docs.columns)] == docs.columns
+        assert found.select(names).distinct().collect() == [tuple(names)]
