@@ -102,7 +102,8 @@ class Vocabulary:
             flat = np.concatenate([np.empty(0, np.uint32), *found]).view(np.int32)
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
-        return encode(text)
+        # Called nondeterministic so that Spark encodes once, however many columns use the ids.
+        return encode.asNondeterministic()(text)
 
     def bytes_of(self, ids: str):
         """The raw bytes of a column of ids, one token after the other."""
