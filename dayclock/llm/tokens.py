@@ -20,7 +20,6 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from dayclock.llm.common import Workspace, free_name
 
@@ -102,29 +101,28 @@ class Vocabulary:
             flat = np.concatenate([np.empty(0, np.uint32), *found]).view(np.int32)
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
-        # Called nondeterministic so that Spark encodes once, however many columns use the ids.
-        return encode.asNondeterministic()(text)
+        return encode(text)
 
-    def bytes_of(self, ids: str):
-        """The raw bytes of a column of ids, one token after the other."""
+    def decoded(self, ids: str):
+        """A struct for a column of ids: ``packed`` has them as little-endian 32-bit numbers,
+        as token files do, and ``bytes`` the raw bytes of the tokens, one after the other."""
         ranks = self.ranks
 
-        @F.arrow_udf("binary")
+        @F.arrow_udf("packed binary, bytes binary")
         def decode(lists: pa.Array) -> pa.Array:
-            joined = _tokens(ranks.value).take(lists.flatten())
-            ends = np.concatenate([[0], np.cumsum([len(i) for i in lists], dtype=np.int64)]).astype(np.int64)
-            starts = np.frombuffer(joined.buffers()[1], np.int32, len(joined) + 1) if len(joined) else np.zeros(1, np.int32)
-            return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(starts[ends].tobytes()), joined.buffers()[2]])
+            ids = lists.flatten()
+            joined = _tokens(ranks.value).take(ids)
+            ends = np.cumsum([0, *(len(i) for i in lists)], dtype=np.int64)
+            places = np.frombuffer(joined.buffers()[1], np.int32)[:len(joined) + 1] if len(joined) else np.zeros(1, np.int32)
+            column = lambda at, data: pa.Array.from_buffers(
+                pa.binary(), len(lists), [None, pa.py_buffer(at.astype(np.int32).tobytes()), data])
+            return pa.StructArray.from_arrays(
+                [column(ends * 4, pa.py_buffer(ids.to_numpy().astype("<u4").tobytes())), column(places[ends], joined.buffers()[2])],
+                ["packed", "bytes"])
 
         return decode(ids)
 
 
-@F.arrow_udf(BinaryType())
-def packed(lists: pa.Array) -> pa.Array:
-    """Ids as little-endian 32-bit numbers, as token files hold them."""
-    return pa.array([np.asarray(i.values, dtype="<u4").tobytes() for i in lists], pa.binary())
-
-
 def encode(work: Workspace, docs: DataFrame, vocabulary: Vocabulary, step: int = CHUNK, overlap: int = OVERLAP) -> DataFrame:
     """``docs`` with a column ``ids``: the token ids of ``text``. Texts of more than ``step``
     characters are encoded in chunks, of which neighbours share ``overlap``.
@@ -160,5 +158,7 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     vocabulary = Vocabulary(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS))
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     encoded = encode(Workspace(spark, "document_tokens"), docs, vocabulary)
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(packed("ids"), 256).alias("ids_sha256"),
-                          F.sha2(vocabulary.bytes_of("ids"), 256).alias("decoded_sha256"))
+    # The ids are used once only, so texts are encoded once and in the worker that decodes them.
+    found = encoded.select("doc_id", vocabulary.decoded("ids").alias("found"))
+    return found.select("doc_id", (F.length("found.packed") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("found.packed", 256).alias("ids_sha256"), F.sha2("found.bytes", 256).alias("decoded_sha256"))

@@ -35,17 +35,18 @@ def test_chunked_ids_are_those_of_whole_texts(spark, vocabulary):
     encoded = tokens.encode(Workspace(spark, "tokens"), docs, vocabulary, step=100, overlap=60)
     assert encoded.columns == ["doc_id", "row", "text", "ids"]
     whole = tokens._encoding(vocabulary.ranks.value, tokens.PATTERN)
-    rows = encoded.withColumn("back", vocabulary.bytes_of("ids")).withColumn("packed", tokens.packed("ids")).collect()
+    rows = encoded.withColumn("back", vocabulary.decoded("ids")).collect()
     assert len(rows) == 2 * len(texts)
     for r in rows:
         text = texts[r.doc_id] or ""
         assert r.ids == whole.encode_ordinary(text), text[:40]
-        assert bytes(r.back) == text.encode() and len(r.packed) == 4 * len(r.ids)
+        assert bytes(r.back.bytes) == text.encode()
+        assert bytes(r.back.packed) == b"".join(i.to_bytes(4, "little") for i in r.ids)
 
 
 def test_no_documents_no_ids(spark, vocabulary):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert tokens.encode(Workspace(spark, "tokens"), docs, vocabulary).withColumn("b", vocabulary.bytes_of("ids")).count() == 0
+    assert tokens.encode(Workspace(spark, "tokens"), docs, vocabulary).withColumn("b", vocabulary.decoded("ids")).count() == 0
 
 
 # -- manifest ----------------------------------------------------------------
