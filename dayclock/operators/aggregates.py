@@ -9,6 +9,8 @@ into the same result, which is what lets batches and streams agree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,35 +22,40 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def low_key() -> Column:
-    """Ordering key for the lowest reading: value, then earliest arrival."""
-    return F.struct(F.col("value").alias("v"), F.col("seq").alias("o"), F.col("epoch_s").alias("t"))
+def low_key(order: Sequence[str] = ()) -> Column:
+    """Ordering key for the lowest reading: value, then earliest arrival. Arrivals follow
+    ``seq``, or the whole numbers in the columns ``order``."""
+    arrival = F.array(*order) if order else F.col("seq")
+    return F.struct(F.col("value").alias("v"), arrival.alias("o"), F.col("epoch_s").alias("t"))
 
 
-def high_key() -> Column:
+def high_key(order: Sequence[str] = ()) -> Column:
     """Ordering key for the highest reading: value, then earliest arrival."""
-    return F.struct(F.col("value").alias("v"), (-F.col("seq")).alias("o"), F.col("epoch_s").alias("t"))
+    arrival = F.array(*[-F.col(c) for c in order]) if order else -F.col("seq")
+    return F.struct(F.col("value").alias("v"), arrival.alias("o"), F.col("epoch_s").alias("t"))
 
 
-def partial_states(readings: DataFrame, keys: list[str], extra: list[Column] = ()) -> DataFrame:
+def partial_states(readings: DataFrame, keys: list[str], extra: Sequence[Column] = (),
+                   order: Sequence[str] = ()) -> DataFrame:
     """One partial state per group of ``keys``: n, sum, lo, hi (and ``extra``
     aggregates computed in the same pass)."""
     return readings.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("value").alias("sum"),
-        F.min(low_key()).alias("lo"),
-        F.max(high_key()).alias("hi"),
+        F.min(low_key(order)).alias("lo"),
+        F.max(high_key(order)).alias("hi"),
         *extra,
     )
 
 
-def merge_states(states: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge partial states of the same group."""
+def merge_states(states: DataFrame, keys: list[str], extra: Sequence[Column] = ()) -> DataFrame:
+    """Merge partial states of the same group (and compute ``extra`` aggregates)."""
     return states.groupBy(*keys).agg(
         F.sum("n").alias("n"),
         F.sum("sum").alias("sum"),
         F.min("lo").alias("lo"),
         F.max("hi").alias("hi"),
+        *extra,
     )
 
 

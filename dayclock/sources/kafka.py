@@ -2,9 +2,10 @@
 
 Kafka records map onto the declared schemas: the record offset is the
 arrival order (``seq`` for messages, ``feed_offset`` for feeds), the record
-timestamp is the broker time and the value, read as UTF-8, is the line. One
-partition per topic gives one arrival order; with several partitions the
-offsets are only ordered within a partition.
+timestamp is the broker time and the value, read as UTF-8, is the line. Offsets are
+ordered within a partition only; ``ContinuousWindowJob`` takes the topic's ``partitions``
+and keeps a clock for each. With ``publish=partial(publish_feeds_to_kafka,
+bootstrap_servers=...)`` it sends its results to the topics max, min, sum, avg and late.
 
 Requires the ``spark-sql-kafka`` package on the cluster's classpath.
 """
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 def message_stream_from_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                               max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Raw readings from ``topic`` as (seq, broker_ts, line), from the earliest offset."""
+    """Raw readings from ``topic`` as (partition_no, seq, broker_ts, line), from the earliest offset."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
@@ -26,6 +27,7 @@ def message_stream_from_kafka(spark: SparkSession, bootstrap_servers: str, topic
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     records = reader.load()
     return records.select(
+        F.col("partition").alias("partition_no"),
         F.col("offset").alias("seq"),
         F.col("timestamp").alias("broker_ts"),
         F.col("value").cast("string").alias("line"),

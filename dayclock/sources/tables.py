@@ -1,4 +1,4 @@
-"""Declared schemas and batch readers for the six sensor-fleet tables.
+"""Declared schemas and batch readers for the sensor-fleet tables.
 
 Schemas are declared, never inferred, so a reader never scans data to learn
 its layout and a malformed file fails loudly instead of changing types.
@@ -58,6 +58,19 @@ REQUESTS = T.StructType([
     T.StructField("panel_id", T.LongType()),
 ])
 
+PARTITION_MESSAGES = T.StructType([
+    T.StructField("partition_offset", T.LongType()),
+    T.StructField("partition_no", T.IntegerType()),
+    T.StructField("broker_ts", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+])
+
+PAGE_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("row_offset", T.LongType()),
+    T.StructField("row_limit", T.LongType()),
+])
+
 SCHEMAS = {
     "sensor_messages": MESSAGES,
     "sensor_roster": ROSTER,
@@ -65,6 +78,8 @@ SCHEMAS = {
     "series_cells": SERIES_CELLS,
     "dashboard_panels": PANELS,
     "series_requests": REQUESTS,
+    "partition_messages": PARTITION_MESSAGES,
+    "late_page_requests": PAGE_REQUESTS,
 }
 
 

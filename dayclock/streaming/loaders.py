@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from dayclock.functions.timeparts import date_of
 from dayclock.operators.upsert import feed_rows, last_write_wins, late_writes, metric_writes
@@ -85,17 +86,19 @@ class PartitionedUpsert:
             # A new table: nothing to merge with and nothing read while writing.
             self._write(last_write_wins(writes, self.key, self.payload).select(*columns))
         else:
-            touched = writes.select(*self.partitions).distinct().collect()
-            if not touched:
-                return
-            existing = self._stored()
-            for column in self.partitions:
-                existing = existing.where(F.col(column).isin(sorted({r[column] for r in touched})))
-            rows = existing.unionByName(writes.select(*columns))
+            rows = self.touched(writes).unionByName(writes.select(*columns))
             write_partition(last_write_wins(rows, self.key, self.payload).select(*columns), staged)
             self._write(self.spark.read.schema(self.schema).parquet(staged))
         write_partition(self.spark.range(1), f"{self.staging_dir}/applied/batch={batch_id}")
 
+    def touched(self, writes: DataFrame) -> DataFrame:
+        """Stored rows of the partitions that ``writes`` touch. Only those are read: the
+        scan waits for the list, which has a row for each folder that will be replaced."""
+        columns = self.schema.fieldNames()
+        # Spark prunes partitions by a join only where the other side has a filter.
+        listed = writes.select(*self.partitions).where(F.col(self.partitions[-1]) >= -(2**63)).distinct()
+        return self._stored().join(F.broadcast(listed), self.partitions, "left_semi").select(*columns)
+
     def _write(self, rows: DataFrame) -> None:
         """Replace the partitions present in ``rows``.
 
@@ -127,14 +130,15 @@ def feed_stream(spark: SparkSession, feed: str | DataFrame, topics: list[str],
     return reader.parquet(stream_path(feed)).where(F.col("topic").isin(*topics))
 
 
-def load_metric_feeds(spark: SparkSession, feed: str | DataFrame, roster: DataFrame, out_dir: str,
-                      store_rows: DataFrame | None = None,
-                      max_files_per_trigger: int | None = None) -> PartitionedUpsert:
-    """Load the max, min, sum and avg feeds into ``out_dir/metrics``.
+def start_metric_loader(spark: SparkSession, feed: str | DataFrame, roster: DataFrame, out_dir: str,
+                        store_rows: DataFrame | None = None, max_files_per_trigger: int | None = None,
+                        **trigger) -> tuple[PartitionedUpsert, StreamingQuery]:
+    """Start loading the max, min, sum and avg feeds into ``out_dir/metrics``.
 
     Unparsable lines and unregistered sensors are set aside in
     ``out_dir/set_aside``. The read position lives in
-    ``out_dir/_checkpoints/metrics``; running again resumes from it.
+    ``out_dir/_checkpoints/metrics``; starting again resumes from it. ``trigger`` is that of
+    the stream, such as ``processingTime="1 minute"``.
     """
     table = PartitionedUpsert(spark, f"{out_dir}/metrics", f"{out_dir}/_staging/metrics",
                               METRICS_TABLE, ["sensor_id", "metric", "epoch_s"], ["metric", "day_no"])
@@ -146,17 +150,22 @@ def load_metric_feeds(spark: SparkSession, feed: str | DataFrame, roster: DataFr
         write_partition(set_aside, f"{out_dir}/set_aside/batch={batch_id}")
         table.merge(writes, batch_id)
 
-    query = (feed_stream(spark, feed, ["max", "min", "sum", "avg"], max_files_per_trigger).writeStream
-             .foreachBatch(batch).option("checkpointLocation", f"{out_dir}/_checkpoints/metrics")
-             .trigger(availableNow=True).start())
+    return table, (feed_stream(spark, feed, ["max", "min", "sum", "avg"], max_files_per_trigger).writeStream
+                   .foreachBatch(batch).option("checkpointLocation", f"{out_dir}/_checkpoints/metrics")
+                   .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def load_metric_feeds(*args, **options) -> PartitionedUpsert:
+    """Load what the metric feeds hold now; takes the arguments of ``start_metric_loader``."""
+    table, query = start_metric_loader(*args, **options)
     run_until_caught_up(query)
     return table
 
 
-def load_late_feed(spark: SparkSession, feed: str | DataFrame, out_dir: str,
-                   store_rows: DataFrame | None = None, key: tuple[str, ...] = ("epoch_s",),
-                   max_files_per_trigger: int | None = None) -> PartitionedUpsert:
-    """Load the late feed into ``out_dir/late_log``.
+def start_late_loader(spark: SparkSession, feed: str | DataFrame, out_dir: str,
+                      store_rows: DataFrame | None = None, key: tuple[str, ...] = ("epoch_s",),
+                      max_files_per_trigger: int | None = None, **trigger) -> tuple[PartitionedUpsert, StreamingQuery]:
+    """Start loading the late feed into ``out_dir/late_log``.
 
     Keyed by the second alone by default, so a later late reading in the same
     second replaces the earlier one whichever sensor it names; with
@@ -170,8 +179,13 @@ def load_late_feed(spark: SparkSession, feed: str | DataFrame, out_dir: str,
     def batch(df: DataFrame, batch_id: int) -> None:
         table.merge(late_writes(feed_rows(df)), batch_id)
 
-    query = (feed_stream(spark, feed, ["late"], max_files_per_trigger).writeStream
-             .foreachBatch(batch).option("checkpointLocation", f"{out_dir}/_checkpoints/late")
-             .trigger(availableNow=True).start())
+    return table, (feed_stream(spark, feed, ["late"], max_files_per_trigger).writeStream
+                   .foreachBatch(batch).option("checkpointLocation", f"{out_dir}/_checkpoints/late")
+                   .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def load_late_feed(*args, **options) -> PartitionedUpsert:
+    """Load what the late feed holds now; takes the arguments of ``start_late_loader``."""
+    table, query = start_late_loader(*args, **options)
     run_until_caught_up(query)
     return table

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import random
 import shutil
 
 import pyarrow.parquet as pq
 
 from dayclock.plans import store
-from dayclock.sources.tables import table_path
-from dayclock.streaming.feeds import resume_all
+from dayclock.sources.tables import RESULT_LINES, table_path
+from dayclock.streaming import rolling
+from dayclock.streaming.feeds import TopicReader, merge_runs, resume_all
 
 
 def _split_feed(src_dir: str, dst_dir: str, parts: int, reverse: bool) -> str:
@@ -65,3 +67,22 @@ def test_readers_resume_and_deliver_each_offset_once(spark, sf001, tmp_path):
     assert len(keys) == len(set(keys)) == len(expected)
     assert set(keys) == expected
     assert first < len(keys)
+
+
+def test_delivered_offsets_are_kept_as_runs(spark, tmp_path, monkeypatch):
+    """Made-up messages over many small batches: some land again, some batches are replayed,
+    and what was delivered need not be read to leave repeats out."""
+    monkeypatch.setattr(rolling, "FAN", 2)
+    rng = random.Random(4)
+    reader, sent = TopicReader(spark, "max", str(tmp_path)), set()
+    for batch in range(9):
+        begin = 65500 + 12 * batch
+        offsets = [*range(begin, begin + 14), *rng.sample(sorted(sent), min(len(sent), 5)), 10**12 + batch * 2]
+        sent |= set(offsets)
+        rows = spark.createDataFrame([(o, "max", None, f"line {o}") for o in offsets], RESULT_LINES)
+        for _ in range(1 + batch % 2):
+            reader.deliver(rows, batch)
+    delivered = [r.feed_offset for r in reader.delivered().collect()]
+    assert len(delivered) == len(set(delivered)) and set(delivered) == sent
+    runs = merge_runs(reader.runs.rows(8)).collect()
+    assert sum(r.hi - r.lo + 1 for r in runs) == len(sent) and len(runs) == 2 + 9

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from dayclock.plans import jobs, repair
 from dayclock.plans.readings import classified_readings
 from dayclock.sources.tables import MESSAGES, ROSTER
+from dayclock.operators.upsert import METRIC_KEY
+from dayclock.streaming.continuous import message_stream
+from dayclock.streaming.live import LiveSeriesJob
+from dayclock.streaming.loaders import METRICS_TABLE, PartitionedUpsert
 from tests import golden
 
 
@@ -46,3 +50,42 @@ def test_live_chain_over_several_batches(spark, tmp_path):
     assert sorted(map(tuple, got.collect())) == want
     aside = spark.read.parquet(str(tmp_path / "out/store/set_aside"))
     assert aside.count() == 4 * sum(c[0] != "sensor_1" for c in golden.CLOSED)
+
+
+def test_loaders_run_beside_the_windows(spark, tmp_path):
+    """Made-up messages arrive while all three queries run; one loader stops and starts again."""
+    source, ts = str(tmp_path / "in"), dt.datetime(2022, 3, 16)
+    messages = [(seq, ts, f"{sensor}|{epoch}|{value}") for seq, sensor, epoch, value, _ in golden.ROWS]
+    put = lambda part: spark.createDataFrame(part, MESSAGES).coalesce(1).write.mode("append").parquet(source)
+    put(messages[:8])
+    roster = spark.createDataFrame([(f"sensor_{i}", "a", "m", 900, None, None) for i in (1, 2, 3)], ROSTER)
+    job = LiveSeriesJob(spark, str(tmp_path / "out"), roster)
+    queries = job.start(message_stream(spark, source), load_every="0 seconds")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+        assert job.stored().where("metric = 'max'").count() == 2
+        queries[1].stop()
+        put(messages[8:])
+        queries[0].processAllAvailable()
+        queries[2].processAllAvailable()
+        assert job.stored().groupBy("metric").count().where("metric = 'late'").first()["count"] == 1  # both late in one second
+        assert job.stored().where("metric = 'max'").count() == 2
+    finally:
+        for query in queries:
+            query.stop()
+    for query in job.start_loaders():
+        query.awaitTermination()
+    assert job.stored().where("metric != 'late'").count() == 4 * len(golden.CLOSED)
+
+
+def test_merging_reads_only_touched_partitions(spark, tmp_path, capsys):
+    rows = lambda day, offset: spark.createDataFrame([("sensor_1", day * 86400, 1.0, 1, offset, "max", day)], METRICS_TABLE)
+    table = PartitionedUpsert(spark, str(tmp_path / "t"), str(tmp_path / "s"), METRICS_TABLE, METRIC_KEY, ["metric", "day_no"])
+    for batch, day in enumerate([1, 2, 3, 2]):
+        table.merge(rows(day, batch), batch)
+    assert sorted((r.epoch_s // 86400, r.feed_offset) for r in table.read().collect()) == [(1, 0), (2, 3), (3, 2)]
+    table.touched(rows(2, 9)).explain()
+    assert "dynamicpruning" in capsys.readouterr().out
+    table.merge(rows(5, 4).limit(0), 4)
+    assert table.read().count() == 3

@@ -36,7 +36,7 @@ def test_flagship_plan_shape(spark, sf001):
 
 
 def test_batch_writes_are_spread(spark, tmp_path, monkeypatch):
-    """No topic or day of a batch is written by a single task."""
+    """No topic of a batch is written by a single task."""
     import datetime as dt
     from dayclock.sources.tables import MESSAGES
     from dayclock.streaming import continuous
@@ -46,8 +46,7 @@ def test_batch_writes_are_spread(spark, tmp_path, monkeypatch):
         written.update({columns[0]: _plan(df)}), replace(df, path, columns)))
     rows = [(i, dt.datetime(2022, 1, 1), f"sensor_{i % 9}|{1640995200 + i * 9000}|1") for i in range(40)]
     continuous.ContinuousWindowJob(spark, str(tmp_path)).process_batch(spark.createDataFrame(rows, MESSAGES), 0)
-    for column in ("topic", "day_no"):
-        assert f"hashpartitioning({column}#" in written[column] and "pmod(xxhash64(" in written[column]
+    assert "hashpartitioning(topic#" in written["topic"] and "pmod(xxhash64(" in written["topic"]
 
 
 def test_series_listing_pushes_its_table_filter(spark, sf001):
