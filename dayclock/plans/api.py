@@ -17,11 +17,11 @@ from dayclock.functions.numbers import number_text
 from dayclock.functions.text import json_object
 from dayclock.functions.timeparts import utc_day, utc_day_of, utc_text
 from dayclock.operators.cells import (
-    LATE_TABLE, METRICS, STORE_SQL, current_cells, late_log, metric_cells, number_sql, row_seconds, sensor_from_token,
+    LATE_TABLE, METRICS, STORE_SQL, current_cells, late_log, number_sql, row_seconds, sensor_from_token,
     series_table, table_points,
 )
-from dayclock.plans.series import series_arrays
-from dayclock.sources import tables
+from dayclock.plans.series import late_rows, stored_metrics, series_arrays
+from dayclock.sources import store, tables
 
 LATE_PATH = "/lateEvents"
 SERIES_PATH = r"^/([^/]+)/([^/]+)\z"
@@ -46,10 +46,17 @@ def resolve_path(path: Column) -> list[Column]:
     ]
 
 
-def series_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_points(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Number of points per store table, from the typed store."""
+    metrics = store.stored_metrics(spark, store_dir).groupBy("sensor_id", "metric").agg(F.count("*").alias("n_points"))
+    return metrics.select(series_table(F.col("sensor_id"), F.col("metric")).alias("table_name"), "n_points").unionByName(
+        store.stored_late_log(spark, store_dir).groupBy(F.lit(LATE_TABLE).alias("table_name")).agg(F.count("*").alias("n_points")))
+
+
+def series_lookup(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each request resolved to its sensor and metric, with the series' point count."""
     requests = tables.requests(spark, data_dir).select("request_id", *resolve_path(F.col("path")))
-    points = table_points(tables.series_cells(spark, data_dir))
+    points = _stored_points(spark, store_dir) if store_dir else table_points(tables.series_cells(spark, data_dir))
     joined = requests.join(points, "table_name", "left")
     return joined.select(
         "request_id", "sensor_id", "metric",
@@ -98,12 +105,11 @@ def _outcomes(requests: DataFrame, points: DataFrame) -> DataFrame:
 
 def series_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct request path with its request count and JSON body."""
-    current = current_cells(tables.series_cells(spark, data_dir))
     paths = tables.requests(spark, data_dir).groupBy("path").agg(F.count(F.lit(1)).alias("n_requests"))
-    resolved = _outcomes(paths, table_points(current))
-    # Bodies are built for requested tables only.
+    # Only cells of requested tables go on to be compacted, counted and written out.
     wanted = paths.select(*resolve_path(F.col("path"))).select("table_name").where("table_name is not null").distinct()
-    asked = current.join(wanted, "table_name", "left_semi")
+    asked = current_cells(tables.series_cells(spark, data_dir).join(wanted, "table_name", "left_semi"))
+    resolved = _outcomes(paths, table_points(asked))
     bodies = resolved.join(_series_bodies(asked), "table_name", "left").join(
         _late_body(asked), "table_name", "left")
     body = (
@@ -162,13 +168,16 @@ def _panel_days(panels: DataFrame, now: int, first_s: int) -> DataFrame:
         "day", F.explode(F.sequence(utc_day(begin), utc_day(F.lit(now).cast("bigint")))))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, now: int | None = None) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, data_dir: str, now: int | None = None, store_dir: str | None = None) -> DataFrame:
     """Points every panel shows: its targets' metric series, or the late log,
     within [now - range_s, now]. ``now`` defaults to the current second."""
     now = int(time.time()) if now is None else int(now)
-    first = tables.series_cells(spark, data_dir).agg(F.min(row_seconds(F.col("row_key")))).first()[0]
+    if store_dir:
+        seconds = store.stored_metrics(spark, store_dir).select("epoch_s").union(store.stored_late_log(spark, store_dir).select("epoch_s"))
+    else:
+        seconds = tables.series_cells(spark, data_dir).select(row_seconds(F.col("row_key")).alias("epoch_s"))
+    first = seconds.agg(F.min("epoch_s")).first()[0]
     first = now if first is None else first
-    current = current_cells(tables.series_cells(spark, data_dir))
     panels = tables.panels(spark, data_dir).where(F.col("range_s") >= 0)
 
     metric_panels = (panels.where(F.col("metric").isin(*METRICS))
@@ -177,14 +186,13 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, now: int | None = None
                              sensor_from_token(F.col("token")).alias("sensor_id"))
                      .distinct())
     series = _panel_days(metric_panels, now, first).join(
-        metric_cells(current), ["sensor_id", "metric", "day"])
+        stored_metrics(spark, data_dir, store_dir), ["sensor_id", "metric", "day"])
     series_points = series.where(F.col("epoch_s").between(F.col("lo_s"), F.lit(now))).select(
         "panel_id", "sensor_id", "epoch_s", "value")
 
     late_panels = _panel_days(panels.where(F.col("metric") == "late").select("panel_id", "range_s"), now, first)
-    late_rows = late_log(current).select(
-        "epoch_s", "sensor_id", F.col("value").alias("value_text"), utc_day(F.col("epoch_s")).alias("day"))
-    late_points = (late_panels.join(late_rows, "day")
+    late = late_rows(spark, data_dir, store_dir).select("epoch_s", "sensor_id", F.col("value").alias("value_text"), "day")
+    late_points = (late_panels.join(late, "day")
                    .where(F.col("epoch_s").between(F.col("lo_s"), F.lit(now)))
                    .select("panel_id", "sensor_id", "epoch_s", number_text(F.col("value_text")).alias("value")))
     return series_points.unionByName(late_points)

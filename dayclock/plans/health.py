@@ -12,9 +12,9 @@ from dayclock.functions.numbers import number_text
 from dayclock.functions.timeparts import DAY_S, date_of, day_number, instant, time_text, utc_day, utc_day_of, whole_seconds
 from dayclock.operators.cells import LATE_TABLE, STORE_SQL, row_seconds
 from dayclock.operators.parse import parse_messages, readings_of
-from dayclock.operators.windows import mark_lateness
+from dayclock.operators.windows import assign_windows
 from dayclock.plans.api import resolve_path
-from dayclock.plans.readings import classified_readings, classified_readings_sql
+from dayclock.plans.readings import classified_readings, classified_readings_sql, with_clock
 from dayclock.sources import tables
 
 DELAYS = (0, 600, 3600, 21600, 86400)
@@ -23,11 +23,13 @@ DELAYS = (0, 600, 3600, 21600, 86400)
 def delay_tradeoff(spark: SparkSession, data_dir: str, delays: Sequence[int] = DELAYS) -> DataFrame:
     """For each watermark delay: readings still too late (count and share), windows that
     lack some of their readings, and windows that lose all of them."""
-    readings = readings_of(tables.messages(spark, data_dir))
-    judged = readings
-    for i, delay in enumerate(delays):
-        judged = mark_lateness(spark, judged, DAY_S, delay).withColumnRenamed("is_late", f"late_{i}").drop(
-            "closing_seq", "closed")
+    messages = tables.messages(spark, data_dir)
+    judged = assign_windows(with_clock(spark, messages, readings_of(messages)))
+    # How far the clock had passed the window's end tells for every delay at once. Beyond
+    # 64 bits only the sign matters; the first reading has no clock and is never late.
+    passed = F.coalesce(F.try_subtract("clock_s", "window_end_s"),
+                        F.when((F.col("clock_s") > 0) & (F.col("window_end_s") < 0), F.lit(2**63 - 1)), F.lit(-(2**63)))
+    judged = judged.withColumns({f"late_{i}": passed >= delay for i, delay in enumerate(delays)})
     late = [F.sum(F.col(f"late_{i}").cast("bigint")).alias(f"late_{i}") for i in range(len(delays))]
     windows = judged.groupBy("sensor_id", day_number(F.col("epoch_s")).alias("day_no")).agg(F.count("*").alias("n"), *late)
     rows = []
@@ -76,10 +78,11 @@ def interval_coverage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per registered sensor and day in service: its nominal reading intervals and those
     in which a reading was taken, late ones included.
 
-    Days are those on which any registered sensor reported.
+    Days are those on which any registered sensor reported. Readings whose second is too
+    far away for an event time count on none.
     """
     roster = tables.roster(spark, data_dir).where("sensor_id is not null")
-    readings = readings_of(tables.messages(spark, data_dir)).select(
+    readings = readings_of(tables.messages(spark, data_dir)).where("event_time is not null").select(
         "sensor_id", day_number(F.col("epoch_s")).alias("day_no"), F.pmod("epoch_s", F.lit(DAY_S)).alias("second"))
     taken = readings.join(roster.select("sensor_id", "interval_s"), "sensor_id").select(
         "sensor_id", "day_no", F.when(F.col("interval_s") > 0, F.floor(F.col("second") / F.col("interval_s"))).alias("slot"))

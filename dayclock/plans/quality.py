@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayclock.functions.timeparts import utc_day, utc_day_of, whole_seconds
+from dayclock.functions.timeparts import utc_day, utc_day_of, whole_seconds, window_no
 from dayclock.operators.parse import parse_messages
 from dayclock.plans.readings import CLASSIFIED_READINGS_SQL, classified_readings, classified_readings_sql
 from dayclock.sources import tables
@@ -68,8 +68,7 @@ def sensor_gaps(spark: SparkSession, data_dir: str, gap_s: int = 1800, bucket_s:
     per-bucket first/last table.
     """
     on_time = classified_readings(spark, data_dir).where(~F.col("is_late"))
-    seconds = on_time.select("sensor_id", "epoch_s").distinct().withColumn(
-        "bucket", F.expr(f"(epoch_s - pmod(epoch_s, {int(bucket_s)})) div {int(bucket_s)}"))
+    seconds = on_time.select("sensor_id", "epoch_s").distinct().withColumn("bucket", window_no(F.col("epoch_s"), bucket_s))
     in_bucket = Window.partitionBy("sensor_id", "bucket").orderBy("epoch_s")
     inner = seconds.select(
         "sensor_id", F.lag("epoch_s").over(in_bucket).alias("gap_start_s"), F.col("epoch_s").alias("gap_end_s"))
@@ -79,7 +78,9 @@ def sensor_gaps(spark: SparkSession, data_dir: str, gap_s: int = 1800, bucket_s:
         "sensor_id",
         F.lag("last_s").over(Window.partitionBy("sensor_id").orderBy("bucket")).alias("gap_start_s"),
         F.col("first_s").alias("gap_end_s"))
-    gaps = inner.unionByName(across).withColumn("gap_s", F.col("gap_end_s") - F.col("gap_start_s"))
+    # A gap too long for a 64-bit number is given as the longest one.
+    length = F.coalesce(F.try_subtract("gap_end_s", "gap_start_s"), F.lit(2**63 - 1))
+    gaps = inner.unionByName(across).where("gap_start_s is not null").withColumn("gap_s", length)
     return gaps.where(F.col("gap_s") > gap_s).select("sensor_id", "gap_start_s", "gap_end_s", "gap_s")
 
 

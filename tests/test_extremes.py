@@ -11,7 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from dayclock.plans import api, daily, feeds, fleet, jobs, quality, readings_views, series, store
+from dayclock.plans import api, daily, feeds, fleet, health, jobs, quality, readings_views, series, store
 from dayclock.sources.tables import MESSAGES, PANELS, RESULT_LINES, ROSTER, SERIES_CELLS
 from dayclock.streaming import loaders
 from dayclock.streaming.continuous import ContinuousWindowJob, message_stream
@@ -168,6 +168,17 @@ def test_large_values_keep_their_bins(spark, tmp_path):
     assert sorted(bins) == [-1e300, -3.0, 9007199254740992.0, 1e300]
 
 
+def test_gaps_and_coverage_with_far_seconds(spark, tmp_path):
+    lines = ["sensor_1|-9223372036854775808|8.0", f"sensor_1|{DAY}|1", f"sensor_1|{DAY + 7200}|1", "sensor_1|9223372036854775807|6.0"]
+    spark.createDataFrame([(i, TS, x) for i, x in enumerate(lines)], MESSAGES).write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    spark.createDataFrame([("sensor_1", "a", "m", 900, None, None)], ROSTER).write.parquet(str(tmp_path / "sensor_roster.parquet"))
+    gaps = sorted((r.gap_start_s, r.gap_end_s, r.gap_s) for r in quality.sensor_gaps(spark, str(tmp_path)).collect())
+    assert gaps == [(-2**63, DAY, 2**63 - 1), (DAY, DAY + 7200, 7200), (DAY + 7200, 2**63 - 1, 2**63 - 1 - DAY - 7200)]
+    days = health.interval_coverage_daily(spark, str(tmp_path)).collect()
+    assert [(r.day, r.n_covered) for r in days] == [(dt.date(2022, 3, 16), 2)]
+    assert [r.n_late for r in health.delay_tradeoff(spark, str(tmp_path)).collect()] == [0] * 5
+
+
 def test_backfill_again_gives_the_same(spark, far, tmp_path):
     runs = [summary(jobs.backfill_windows(spark, far, str(tmp_path / "b"))) for _ in range(2)]
     assert runs[0] == runs[1] and len(runs[0]) == 5
