@@ -97,8 +97,9 @@ def valid_readings(parsed: DataFrame) -> DataFrame:
     )
 
 
-def readings_of(messages: DataFrame) -> DataFrame:
-    """Accepted readings straight from raw messages (the hot path).
+def readings_of(messages: DataFrame, *further: str) -> DataFrame:
+    """Accepted readings straight from raw messages (the hot path), with the message
+    columns ``further``.
 
     Only the line pattern and the seconds cast decide validity, so the
     filter Catalyst pushes below the projection stays cheap.
@@ -110,6 +111,7 @@ def readings_of(messages: DataFrame) -> DataFrame:
         F.col("_epoch").alias("epoch_s"),
         instant(F.col("_epoch")).alias("event_time"),
         F.col("_gated_value").alias("value"),
+        *further,
     )
 
 

@@ -71,6 +71,14 @@ PAGE_REQUESTS = T.StructType([
     T.StructField("row_limit", T.LongType()),
 ])
 
+COMMITS = T.StructType([
+    T.StructField("commit_id", T.LongType()),
+    T.StructField("group_id", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("next_offset", T.LongType()),
+    T.StructField("committed_ts", T.TimestampType()),
+])
+
 SCHEMAS = {
     "sensor_messages": MESSAGES,
     "sensor_roster": ROSTER,
@@ -80,6 +88,7 @@ SCHEMAS = {
     "series_requests": REQUESTS,
     "partition_messages": PARTITION_MESSAGES,
     "late_page_requests": PAGE_REQUESTS,
+    "consumer_commits": COMMITS,
 }
 
 
