@@ -7,6 +7,7 @@ probability to the other, weighted by their sizes, until one of them is 0 or 1.
 source's expected number of words never changes, so its total ends within one document
 of the target. Documents first meet inside small random groups; what is left of each
 group (one document at most) meets again one level higher, until one per source remains.
+Very large documents are rounded before the others meet, which then make up for them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from dayclock.llm.common import Workspace, free_name
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents that meet in one group of the reduction tree.
 GROUP_ROWS = 2000
+#: A document is large if it has this share of the words of all smaller ones in its group.
+LARGE = 0.005
 
 
 def word_count(text: str):
@@ -58,6 +61,30 @@ def source_targets(work: Workspace, sizes: DataFrame, weights: Sequence[float],
     return sources.withColumn("target", F.least(most, F.col("weight") * level))
 
 
+def _round_large(share: np.ndarray, size: np.ndarray, chance: np.ndarray, least: int) -> None:
+    """Round the documents that are large beside all smaller ones, the largest first, and
+    spread the words that each gains or loses evenly over the shares of those after it.
+
+    Met in pairs, such a document could stay fractional to the end and miss the target by
+    its size. It is left for the pairs where a share would leave the range from ``least`` to
+    1. Shares below 0 take from whole copies.
+    """
+    after = np.cumsum(size[::-1])[::-1] - size
+    lowest, highest = np.minimum.accumulate(share[::-1])[::-1], np.maximum.accumulate(share[::-1])[::-1]
+    moved = 0.0
+    for i in range(len(share) - 1):
+        if size[i] < LARGE * after[i]:
+            break
+        share[i] += moved
+        up, down = (1 - share[i]) * size[i] / after[i], share[i] * size[i] / after[i]
+        if up < lowest[i + 1] + moved - least and down < 1 - highest[i + 1] - moved:
+            taken = chance[i] < share[i]
+            share[i], moved = float(taken), moved - up if taken else moved + down
+    else:
+        i = len(share) - 1
+    share[i:] += moved
+
+
 def _meet(rows: pd.DataFrame) -> pd.DataFrame:
     """Round the fractions of one group; at most one row stays fractional, and none
     where the group is all that its source has left. Large documents meet first, so
@@ -65,8 +92,12 @@ def _meet(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values(["size", "draw"], ascending=[False, True]).reset_index(drop=True)
     share, size = rows["share"].to_numpy(copy=True), rows["size"].to_numpy(float)
     chance = np.random.default_rng(abs(int(rows["draw"].iloc[0]))).random(len(rows))
-    held = 0
-    for i in range(1, len(rows)):
+    _round_large(share, size, chance, -int(rows["copies"].min()))
+    rows["copies"] += np.floor(share).astype("int64")
+    share -= np.floor(share)
+    open_rows = np.flatnonzero((share > 0) & (share < 1))
+    held = open_rows[0] if len(open_rows) else 0
+    for i in open_rows[1:]:
         p, q, ratio = share[held], share[i], size[i] / size[held]
         up, down = min(1 - p, q * ratio), min(p, (1 - q) * ratio)
         if chance[i] * (up + down) < down:
