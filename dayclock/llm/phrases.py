@@ -95,52 +95,68 @@ class PhraseIndex:
     def near(self, reach: int) -> DataFrame:
         """Places where all terms of a phrase lie, in any order, at most ``reach`` words
         from its rarest term: doc_id, text_key, phrase, at (of the rarest term)."""
-        anchors = self.work.save(
-            self.postings.join(sized(self.terms.where("rank = 1").select("phrase", "term_no")), "term_no")
-            .select(*DOC, "phrase", "at").distinct(), f"anchors_{reach}")
-        wanted = self.terms.groupBy("phrase", "term_no").count().drop("count")
-        needed = wanted.groupBy("phrase").agg(F.count("*").alias("needed"))
+        anchors = self.postings.join(sized(self.terms.where("rank = 1").select("phrase", "n_terms", "term_no")), "term_no")
         # Postings meet anchors in blocks of the text as long as the reach.
         block = F.floor(F.col("at") / (reach + 1))
-        open_terms = (anchors.join(wanted, "phrase").withColumnRenamed("at", "anchor")
-                      .withColumn("block", F.explode(F.array(*[
-                          F.floor(F.col("anchor") / (reach + 1)) + i for i in (-1, 0, 1)]))))
-        return (open_terms.join(self._postings_of(anchors).withColumn("block", block), [*DOC, "term_no", "block"])
-                .where(F.abs(F.col("at") - F.col("anchor")) <= reach)
-                .groupBy(*DOC, "phrase", "anchor").agg(F.countDistinct("term_no").alias("met"))
-                .join(needed, "phrase").where("met = needed").select(*DOC, "phrase", F.col("anchor").alias("at")))
+        around = F.explode(F.array(*[F.floor(F.col("anchor") / (reach + 1)) + i for i in (-1, 0, 1)]))
+        close = F.abs(F.col("at") - F.col("anchor")) <= reach
+        place = [*DOC, "phrase", "anchor"]
+        # The second rarest term leaves few anchors for which the others must be looked up.
+        second = self.postings.join(sized(self.terms.where("rank = 2").select("phrase", "term_no")), "term_no").select(
+            *DOC, "phrase", "at", block.alias("block"))
+        spread = anchors.where("n_terms > 1").select(*DOC, "phrase", F.col("at").alias("anchor")).withColumn("block", around)
+        met = self.work.save(spread.join(second, [*DOC, "phrase", "block"]).where(close).select(*place).distinct(), f"met_{reach}")
+        wanted = self.terms.select("phrase", "term_no").distinct()
+        needed = wanted.groupBy("phrase").agg(F.count("*").alias("needed"))
+        open_terms = met.join(sized(self.work.save(wanted, f"wanted_{reach}")), "phrase").withColumn("block", around)
+        whole = (open_terms.join(self._postings_of(met).withColumn("block", block), [*DOC, "term_no", "block"]).where(close)
+                 .groupBy(*place).agg(F.countDistinct("term_no").alias("met"))
+                 .join(needed, "phrase").where("met = needed").select(*DOC, "phrase", F.col("anchor").alias("at")))
+        return anchors.where("n_terms = 1").select(*DOC, "phrase", "at").distinct().unionByName(whole)
 
 
-def benchmark_hits(work: Workspace, docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
+def benchmark_hits(work: Workspace, docs: DataFrame, items: DataFrame, length: int = 10,
+                   reach: int | None = None) -> DataFrame:
     """Documents that hold passages of the items: doc_id, text_key, n_hit (words inside
-    a found window), items (ids as strings, sorted)."""
+    a found window), items (ids as strings, sorted).
+
+    With ``reach`` also near_items, and documents that have only those: items of which
+    some window's words all lie at most ``reach`` words from the rarest one, in any order.
+    """
     phrases = work.save(windows(items, length), "phrases")
-    found = work.save(PhraseIndex(work, docs, phrases).exact(), "found")
+    index = PhraseIndex(work, docs, phrases)
+    found = work.save(index.exact(), "found")
     hit = (found.select(*DOC, F.explode(F.expr("sequence(start, start + n_terms - 1)")).alias("at")).distinct()
            .groupBy(*DOC).agg(F.count("*").alias("n_hit")))
-    by_item = (found.select(*DOC, "phrase").distinct().join(phrases.select("phrase", "items"), "phrase")
-               .select(*DOC, F.explode("items").alias("item")).groupBy(*DOC)
-               .agg(F.array_sort(F.collect_set("item")).alias("items")))
-    return hit.join(by_item, DOC)
+    by_item = lambda places: (places.select(*DOC, "phrase").distinct().join(phrases.select("phrase", "items"), "phrase")
+                              .select(*DOC, F.explode("items").alias("item")).groupBy(*DOC)
+                              .agg(F.array_sort(F.collect_set("item")).alias("items")))
+    hits = hit.join(by_item(found), DOC)
+    if reach is None:
+        return hits
+    return hits.join(by_item(index.near(reach)).withColumnRenamed("items", "near_items"), DOC, "full_outer")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document, by windows of 10 words.
 
     One row per document: doc_id, n_words, n_hit, n_items, items_sha256 (of the sorted,
-    comma-joined ids of the items found), contaminated.
+    comma-joined ids of the items found), contaminated, n_near (items with a window whose
+    words all lie within 20 words of its rarest one, so also where words were moved or
+    put in between).
     """
     work = Workspace(spark, "document_contamination")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    hits = work.save(benchmark_hits(work, docs, items), "hits")
+    hits = work.save(benchmark_hits(work, docs, items, reach=20), "hits")
     n_words = F.coalesce(F.regexp_count(F.translate("text", UPPER, LOWER), F.lit(WORD)), F.lit(0)).cast("long")
     every = docs.select(*document_keys(), F.col("doc_id").alias("id"), n_words.alias("n_words"))
     return every.join(hits, DOC, "left").select(
         F.col("id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
-        F.col("n_hit").isNotNull().alias("contaminated"))
+        F.col("n_hit").isNotNull().alias("contaminated"),
+        F.coalesce(F.size("near_items"), F.lit(0)).cast("long").alias("n_near"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
