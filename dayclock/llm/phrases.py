@@ -16,8 +16,8 @@ from dayclock.llm.common import Workspace, free_name, sized
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What separates words: everything in ASCII but letters and digits.
-BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: A document is known by its id (-1 for null) and the hash of its text, so that rows that
 #: share an id but not a text stay apart.
 DOC = ["doc_id", "text_key"]
@@ -28,15 +28,21 @@ def document_keys() -> list[Column]:
 
 
 def words(text: str) -> Column:
-    """The words of a text in order, A-Z in lower case; null for a null text."""
-    return F.array_remove(F.split(F.translate(F.col(text), UPPER, LOWER), BREAKS), "")
+    """The words of a text in order, as written; null for a null text."""
+    return F.array_remove(F.split(text, BREAKS), "")
+
+
+def plain(word: Column) -> Column:
+    """A word with A-Z in lower case. ``translate`` looks up every character, so only words
+    with characters beyond ASCII take it."""
+    return F.when(F.octet_length(word) == F.char_length(word), F.lower(word)).otherwise(F.translate(word, UPPER, LOWER))
 
 
 def windows(items: DataFrame, length: int) -> DataFrame:
     """Distinct runs of ``length`` consecutive words of the items (item_id, text): phrase
     (an id), terms, items. A shorter item is one phrase; one without words is none."""
     starts = F.sequence(F.lit(0), F.greatest(F.size("w") - length, F.lit(0)))
-    return (items.select("item_id", words("text").alias("w")).where("size(w) > 0")
+    return (items.select("item_id", F.transform(words("text"), plain).alias("w")).where("size(w) > 0")
             .select("item_id", F.explode(F.transform(starts, lambda i: F.slice("w", i + 1, length))).alias("terms"))
             .groupBy("terms").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
             .select(F.xxhash64("terms").alias("phrase"), "terms", "items"))
@@ -57,7 +63,7 @@ class PhraseIndex:
         vocabulary = work.save(names.select(
             "term", F.row_number().over(Window.orderBy("term")).alias("term_no")), "vocabulary")
         postings = (docs.select(*document_keys(), F.posexplode(words("text")).alias("at", "term"))
-                    .join(sized(vocabulary), "term").select("term_no", *DOC, "at"))
+                    .withColumn("term", plain(F.col("term"))).join(sized(vocabulary), "term").select("term_no", *DOC, "at"))
         self.postings = work.save(postings, "postings")
         counts = self.postings.groupBy("term_no").agg(F.count("*").alias("n"))
         rarest = Window.partitionBy("phrase").orderBy(F.coalesce("n", F.lit(0)), "offset")
@@ -149,7 +155,7 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     hits = work.save(benchmark_hits(work, docs, items, reach=20), "hits")
-    n_words = F.coalesce(F.regexp_count(F.translate("text", UPPER, LOWER), F.lit(WORD)), F.lit(0)).cast("long")
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     every = docs.select(*document_keys(), F.col("doc_id").alias("id"), n_words.alias("n_words"))
     return every.join(hits, DOC, "left").select(
         F.col("id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
