@@ -17,7 +17,8 @@ from dayclock.llm.common import Workspace, free_name, sized
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What separates words: everything in ASCII but letters and digits.
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: All other characters; a class without negation is matched more than twice as fast.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"
 #: A document is known by its id (-1 for null) and the hash of its text, so that rows that
 #: share an id but not a text stay apart.
 DOC = ["doc_id", "text_key"]
