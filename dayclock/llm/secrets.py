@@ -20,14 +20,15 @@ RUN = "[A-Za-z0-9+/_-]"
 KEY = r"(?i:pass|pwd|secret|token|key|credential|auth(?!or))"
 #: From the start of a key-like name to its value, without the quote that may open the value.
 #: Names and blanks may have any length; each is read once, as no part of it is given back.
-ASSIGNS = rf"(?<![\w.-])(?=[\w.-]*?{KEY})[\w.-]++[\"'`\]]*+[ \t]*+[:=]{{1,2}}+>?[ \t]*+"
+#: A word without a sign after it is no name, which is cheaper to see than what it means.
+ASSIGNS = rf"(?<![\w.-])(?=[\w.-]++[\"'`\]]*+[ \t]*+[:=])(?=[\w.-]*?{KEY})[\w.-]++[\"'`\]]*+[ \t]*+[:=]{{1,2}}+>?[ \t]*+"
 #: Where a value without quotes ends before the next blank: at closing marks or another parameter.
 ENDS = r"[.,;:)\]}>\"'`]++(?:\s|$)|&\w++="
 #: A run that is itself the name of a value.
 NAMED = rf"{RUN}++=(?:{RUN}|[\"'`]\w)|[\w-]*?{KEY}[\w-]*+[\"'`]?[ \t]*+[:=]"
+VALUE = "|".join([*(rf"{q}[^{q}\r\n]++(?={q})" for q in "\"'`"), rf"[\"'`]?+(?:(?!{ENDS})\S)++"])
 CANDIDATE = "|".join([
-    *(rf"{ASSIGNS}{q}[^{q}\r\n]++(?={q})" for q in "\"'`"),
-    rf"{ASSIGNS}[\"'`]?+(?:(?!{ENDS})\S)++",
+    rf"{ASSIGNS}(?:{VALUE})",
     rf"(?<=\w=){RUN}{{8,}}+={{0,2}}",
     rf"(?<!{RUN})(?={RUN}{{16}})(?!{NAMED}){RUN}++={{0,2}}",
 ])
