@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dayclock.operators.ordering import write_in_order
 from dayclock.storage import run_folder
 
 #: Tables of at most this many narrow rows (a few numbers each, about 40 MB) may be
@@ -75,18 +76,6 @@ def number_rows(df: DataFrame, by: list[str], key: Column, name: str, n_rows: in
 
 
 def place_in_order(work: Workspace, df: DataFrame, by: list[str], name: str, table: str) -> DataFrame:
-    """Write ``df`` as ``table`` in the order ``by`` (nulls first) and add ``name``, the
-    place of each row in it: 0, 1 and so on without gaps.
-
-    Rows are dealt by ranges of ``by``, so no task sorts more than its share, however
-    many rows have one first column. Equal rows get places next to each other.
-    """
-    rows = work.save(df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn(
-        name, F.monotonically_increasing_id()), table)
-    # The upper bits of the id are the number of the task that wrote the row.
-    task, first = free_name(rows, "task"), free_name(rows, "first_place")
-    before = Window.orderBy(task).rowsBetween(Window.unboundedPreceding, -1)
-    firsts = rows.groupBy(F.shiftright(name, 33).alias(task)).count().select(
-        task, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(first))  # one row a task
-    return (rows.withColumn(task, F.shiftright(name, 33)).join(F.broadcast(firsts), task)
-            .withColumn(name, F.col(name).bitwiseAND(F.lit((1 << 33) - 1)) + F.col(first)).drop(task, first))
+    """Write ``df`` as ``table`` in the order ``by`` and add ``name``, the place of each row."""
+    work.made.add(table)
+    return write_in_order(work.spark, df, by, f"{work.folder}/{table}", name)
