@@ -3,7 +3,8 @@
 Every run of 16 or more key-like characters is a candidate, and so is whatever stands
 after a name like ``password`` and ``=`` or ``:``. Many of them are long words, checksums,
 numbers and plain values. A forest trained on labelled findings tells them apart by length,
-changes of character class, share of letters that read like words, path, and neighbours.
+changes of character class, how much of it a dictionary covers, how much else reads like
+words, path, and neighbours. The dictionary comes from the labelled texts.
 """
 
 from __future__ import annotations
@@ -39,7 +40,11 @@ AROUND = 40
 TRIPLE = r"(?=([a-z]{3}))"
 #: A letter triple belongs to words if it makes up this share of all triples around candidates.
 LEAST_SHARE = 1e-4
-NUMBERS = ["length", "changes", "digits", "wordlike", "assigned", "quoted"]
+#: Words in the dictionary at most, the most common ones first.
+MOST_WORDS = 10_000
+#: A word of a candidate that may join several, as in ``userName``, ``user_name`` or ``USER-NAME``.
+PART = "[A-Z]?[a-z]{2,}|[A-Z]{3,}"
+NUMBERS = ["length", "changes", "digits", "covered", "wordlike", "assigned", "quoted"]
 NAMES = ["word_before", "second_before", "folder"]
 
 
@@ -67,7 +72,21 @@ def word_triples(found: DataFrame) -> str:
     return "".join("1" if a + b + c in common else "0" for a in letters for b in letters for c in letters)
 
 
-def features(found: DataFrame, triples: str) -> DataFrame:
+def dictionary(texts: DataFrame) -> list[str]:
+    """The most common words of three or more letters in ``texts`` (text), in lower case.
+    Candidates are left out, so no secret becomes a word."""
+    words = F.regexp_extract_all(F.lower(F.regexp_replace("text", CANDIDATE, " ")), F.lit("[a-z]{3,}"), F.lit(0))
+    counts = texts.select(F.explode(words).alias("word")).groupBy("word").count()
+    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(MOST_WORDS).collect()]
+
+
+def covered_letters(words: list[str]) -> Column:
+    """Letters of the candidate that belong to words of the dictionary."""
+    listed = ", ".join(f"'{w}'" for w in ["", *words])  # only a-z; Spark looks them up in a hash set
+    return F.expr(f"length(array_join(filter(regexp_extract_all(candidate, '{PART}', 0), w -> lower(w) in ({listed})), ''))")
+
+
+def features(found: DataFrame, triples: str, words: list[str] | None = None) -> DataFrame:
     """Adds what the forest looks at."""
     candidate, length = F.col("candidate"), F.length("candidate")
     flags = F.split(F.lit(triples), "")
@@ -80,6 +99,7 @@ def features(found: DataFrame, triples: str) -> DataFrame:
         "length": length.cast("double"),
         "changes": (F.regexp_count(candidate, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) - 1) / length,
         "digits": F.regexp_count(candidate, F.lit("[0-9]")) / length,
+        "covered": covered_letters(words or []) / length,
         "wordlike": F.size(F.filter(own, known)) / length,
         "assigned": F.col("before").rlike(r"[=:]\s*[\"'`]?$").cast("double"),
         "quoted": F.col("after").rlike("^[\"'`]").cast("double"),
@@ -92,6 +112,7 @@ def features(found: DataFrame, triples: str) -> DataFrame:
 @dataclass
 class SecretModel:
     triples: str
+    words: list[str]
     forest: RandomForestClassificationModel | None  # None where there was nothing to learn from
 
 
@@ -103,13 +124,13 @@ def train(labelled: DataFrame, trees: int = 40, depth: int = 8) -> SecretModel:
     they hold, or null. Every other candidate in them counts as a false positive. Without
     any candidate there is nothing to learn, and the model finds no secrets."""
     found = candidates(labelled).join(labelled.select("doc_id", "secret"), "doc_id")
-    triples = word_triples(found)
-    rows = features(found, triples).withColumn(
+    triples, words = word_triples(found), dictionary(labelled)
+    rows = features(found, triples, words).withColumn(
         "label", F.coalesce(F.col("candidate") == F.col("secret"), F.lit(False)).cast("double"))
     if rows.isEmpty():
-        return SecretModel(triples, None)
+        return SecretModel(triples, words, None)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=11, subsamplingRate=0.7)
-    return SecretModel(triples, forest.fit(FeatureHasher(**HASHER).transform(rows).select("features", "label")))
+    return SecretModel(triples, words, forest.fit(FeatureHasher(**HASHER).transform(rows).select("features", "label")))
 
 
 def scan(docs: DataFrame, model: SecretModel, least: float = 0.5) -> DataFrame:
@@ -117,6 +138,6 @@ def scan(docs: DataFrame, model: SecretModel, least: float = 0.5) -> DataFrame:
     the text), secret, score (at least ``least``). Repeated rows are reported each."""
     if model.forest is None:
         return candidates(docs).limit(0).select("doc_id", "nth", F.col("candidate").alias("secret"), F.lit(0.0).alias("score"))
-    judged = model.forest.transform(FeatureHasher(**HASHER).transform(features(candidates(docs), model.triples)))
+    judged = model.forest.transform(FeatureHasher(**HASHER).transform(features(candidates(docs), model.triples, model.words)))
     score: Column = vector_to_array("probability")[1]
     return judged.select("doc_id", "nth", F.col("candidate").alias("secret"), score.alias("score")).where(F.col("score") >= least)

@@ -73,6 +73,17 @@ def test_a_path_without_folder_counts_whole(spark):
     assert [r["folder"] for r in rows] == ["src/app/", "src0", "", ""]
 
 
+def test_the_dictionary_covers_words(spark):
+    """The key is invented for the test; it stands in the text, but is no word."""
+    texts = spark.createDataFrame([("the user has a name", ), ('token = "Qwertz!uiop"', ), (None, ), ("", )], "text string")
+    words = secrets.dictionary(texts)
+    assert sorted(words) == ["has", "name", "the", "user"]
+    expected = {"userName_0123456789": 8, "USER-NAME-0123456": 8, "Qwertzuiopasdfghjk": 0, "the0123456789abcdef": 3}
+    rows = spark.createDataFrame([(c, ) for c in expected], "candidate string").select("candidate", secrets.covered_letters(words).alias("n"))
+    assert {r["candidate"]: r["n"] for r in rows.collect()} == expected
+    assert rows.select(secrets.covered_letters([]).alias("n")).distinct().collect() == [(0, )]
+
+
 def test_common_turns_become_the_prompt(spark):
     """The chats are invented for the test."""
     a, b = [("user", "hi"), ("assistant", "hello"), ("user", "2+2?")], [("assistant", "4"), ("user", "thanks")]
