@@ -7,8 +7,9 @@ within budget in at least one block (pigeonholes), so each block is range-joined
 own, and what any block finds is verified on the whole vectors.
 
 A block is joined by cells of its widest coordinates. Where no coordinate is wide against
-the budget, as with evenly spread random vectors, cells can't separate anything; then all
-vectors of the block meet, cut into chunks, and only the block distance prunes.
+the budget, as with evenly spread random vectors, cells can't separate anything. Then all
+vectors meet, cut into chunks, and only the block distance prunes. As every pair meets
+there, the other blocks are joined in the same place, and each vector moves once.
 """
 
 from __future__ import annotations
@@ -48,6 +49,11 @@ class Subspaces:
     def width(self, block: int) -> float:
         return 2 * float(np.sqrt(self.budgets[block]))
 
+    def joins(self) -> list[list[int]]:
+        """Blocks by the join that serves them: one each, or one for all if any has no cells."""
+        every = list(range(len(self.blocks)))
+        return [[block] for block in every] if all(self.axes) else [every]
+
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors.astype(np.float64)
@@ -66,9 +72,10 @@ def fit_subspaces(sample: np.ndarray, least_cosine: float) -> Subspaces:
     return Subspaces([directions[:, d] for d in dealt], budgets, axes)
 
 
-def cells(unit_vectors: np.ndarray, spaces: Subspaces, block: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """Cells of one block: (rows, cell ids, home). A vector is at home in its own cell and
+def cells(unit_vectors: np.ndarray, spaces: Subspaces, blocks: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """Cells of one join: (rows, cell ids, home). A vector is at home in its own cell and
     a guest in later cells that its budget reaches, so two vectors meet in one of them."""
+    block = min(blocks, key=spaces.axes.__getitem__)
     axes, width = spaces.axes[block], spaces.width(block)
     if not axes:
         yield np.arange(len(unit_vectors)), np.zeros(len(unit_vectors), np.int64), True
@@ -139,26 +146,26 @@ def _links_of_length(work: Workspace, classes: DataFrame, size: int, least_cosin
     chance = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < (1 << 20) * min(1.0, FIT_VECTORS / max(1, classes.count()))
     sample = np.array([r[0] for r in classes.where(chance).select("embedding").limit(2 * FIT_VECTORS).collect()])
     spaces = fit_subspaces(unit(np.vstack([sample.reshape(-1, size), np.eye(size)])), least_cosine)
+    joins = spaces.joins()
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 vectors = np.stack(batch["embedding"])
                 packed = np.array([v.tobytes() for v in vectors], object)
-                for block in range(len(spaces.blocks)):
-                    for at, cell, home in cells(unit(vectors), spaces, block):
-                        yield pd.DataFrame({"block": block, "cell": cell, "home": home, "id": batch["id"].to_numpy()[at],
+                for number, blocks in enumerate(joins):
+                    for at, cell, home in cells(unit(vectors), spaces, blocks):
+                        yield pd.DataFrame({"join_no": number, "cell": cell, "home": home, "id": batch["id"].to_numpy()[at],
                                             "copies": batch["copies"].to_numpy()[at], "vector": packed[at]})
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        block = int(group["block"].iloc[0])
         vectors = unit(np.frombuffer(b"".join(group["vector"]), np.float64).reshape(len(group), size))
-        inside = vectors @ spaces.blocks[block]
         home, chunk = group["home"].to_numpy(), group["own"].to_numpy()
         first, second = (np.flatnonzero(chunk == c) for c in (chunk.min(), chunk.max()))
         alone = group["chunk_a"].iloc[0] == group["chunk_b"].iloc[0]
         pairs = [(np.empty(0, int), np.empty(0, int))]
-        if alone or chunk.min() != chunk.max():
+        for block in joins[group["join_no"].iloc[0]] if alone or chunk.min() != chunk.max() else []:
+            inside = vectors @ spaces.blocks[block]
             for i, j in close_pairs(inside[first], inside[second], spaces.budgets[block]):
                 i, j = first[i], second[j]
                 stay = (home[i] | home[j]) & ((i < j) | (not alone))
@@ -181,16 +188,16 @@ def _links_of_length(work: Workspace, classes: DataFrame, size: int, least_cosin
         ).astype({"id": "int64", "other": "Int64", "links": "int64"})
 
     placed = work.save(classes.select("id", "copies", "embedding").mapInPandas(
-        place, "block int, cell long, home boolean, id long, copies long, vector binary"), f"placed_{size}")
-    sizes = placed.groupBy("block", "cell").agg(
+        place, "join_no int, cell long, home boolean, id long, copies long, vector binary"), f"placed_{size}")
+    sizes = placed.groupBy("join_no", "cell").agg(
         F.count("*").alias("n"), F.count(F.when(F.col("home"), 1)).alias("homes")).where("homes > 0 and n > 1")
     chunks = F.ceil(F.col("n") / CHUNK).cast("int")
-    met = (placed.join(sized(work.save(sizes, f"sizes_{size}")), ["block", "cell"])
+    met = (placed.join(sized(work.save(sizes, f"sizes_{size}")), ["join_no", "cell"])
            .withColumn("own", F.pmod(F.xxhash64("id"), chunks).cast("int"))
            .withColumn("with", F.explode(F.sequence(F.lit(0), chunks - 1)))
-           .select("block", "cell", "home", "id", "copies", "vector", "own",
+           .select("join_no", "cell", "home", "id", "copies", "vector", "own",
                    F.least("own", "with").alias("chunk_a"), F.greatest("own", "with").alias("chunk_b")))
-    return met.groupBy("block", "cell", "chunk_a", "chunk_b").applyInPandas(meet, "id long, other long, links long")
+    return met.groupBy("join_no", "cell", "chunk_a", "chunk_b").applyInPandas(meet, "id long, other long, links long")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
