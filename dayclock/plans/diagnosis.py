@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,24 +63,46 @@ def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regr_slope("offset", F.col("day_no").cast("double")).alias("drift_per_day"))
 
 
-def _so_far(events: DataFrame, stretch: Column, order: list[Column], totals: dict[str, Callable], down: bool = False) -> DataFrame:
+def _so_far(events: DataFrame, stretch: Column, order: list[Column], totals: dict[str, Callable], down: bool = False,
+            by: Sequence[str] = ("topic",)) -> DataFrame:
     """Add running aggregates over each topic's events in ``order``, equal ones included.
 
     ``totals`` gives for a column the aggregate function. Tasks order one stretch of a topic
-    each; what came before it is taken from a table with one row per stretch.
+    (or of another group, named by the columns ``by``) each; what came before it is taken
+    from a table with one row per stretch.
     """
     events = events.withColumn("stretch", stretch)
     turn = F.desc("stretch") if down else F.asc("stretch")
-    before = Window.partitionBy("topic").orderBy(turn).rowsBetween(Window.unboundedPreceding, -1)
-    sums = events.groupBy("topic", "stretch").agg(*[f(c).alias(c) for c, f in totals.items()]).select(
-        "topic", "stretch", *[f(c).over(before).alias(f"{c}_before") for c, f in totals.items()])
-    inside = Window.partitionBy("topic", "stretch").orderBy(*order)
-    events = events.withColumns({f"{c}_inside": f(c).over(inside) for c, f in totals.items()}).join(sums, ["topic", "stretch"])
+    before = Window.partitionBy(*by).orderBy(turn).rowsBetween(Window.unboundedPreceding, -1)
+    sums = events.groupBy(*by, "stretch").agg(*[f(c).alias(c) for c, f in totals.items()]).select(
+        *by, "stretch", *[f(c).over(before).alias(f"{c}_before") for c, f in totals.items()])
+    inside = Window.partitionBy(*by, "stretch").orderBy(*order)
+    events = events.withColumns({f"{c}_inside": f(c).over(inside) for c, f in totals.items()}).join(sums, [*by, "stretch"])
     join = lambda c, f: (F.coalesce(f"{c}_before", F.lit(0)) + F.coalesce(f"{c}_inside", F.lit(0)) if f is F.sum
                          else F.least(f"{c}_before", f"{c}_inside"))
     return events.withColumns({f"{c}_so_far": join(c, f) for c, f in totals.items()})
 
 
+def _read_early(messages: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per commit_id: how many of ``messages`` its position had passed before they were published.
+
+    Both have a topic, a time and a ``place``: the number of the topic's messages from there
+    to the last. A message was passed if its place is the larger one, so if it has a 1 in the
+    highest binary digit where the two differ. Each row joins one group per digit, named by
+    the digits above. Running counts over time in these groups replace comparing every pair.
+    """
+    def grouped(rows: DataFrame, digits: str, *columns: str) -> DataFrame:
+        found = rows.withColumn("digit", F.explode(F.expr(f"filter(sequence(0, 62), d -> {digits})")))
+        return found.select("topic", "digit", F.expr("shiftright(place, digit + 1)").alias("above"), "ts", *columns)
+
+    ones = grouped(messages, "shiftright(place, d) % 2 = 1", "one")
+    zeros = grouped(positions, "shiftright(n_messages, d) > 0 and shiftright(place, d) % 2 = 0", "commit_id")
+    # From the latest down, a position comes before a message of its own time, which was not published after it.
+    counted = _so_far(ones.unionByName(zeros, allowMissingColumns=True), F.floor(whole_seconds(F.col("ts")) / HOUR_S),
+                      [F.desc("ts"), F.asc_nulls_first("one")], {"one": F.sum}, down=True, by=["topic", "digit", "above"])
+    return counted.where("commit_id is not null").groupBy("commit_id").agg(F.sum("one_so_far").alias("n_early"))
+
+
 def feed_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per consumer group, topic and UTC day: how many published messages its positions left
     waiting, and how long the oldest of them had waited.
@@ -102,13 +124,12 @@ def feed_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                    {"one": F.sum, "produced": F.min, "committed": F.min}, down=True)
     total = messages.groupBy("topic").agg(F.count("*").alias("n_messages"))
     positions = down.where("commit_id is not null").join(total, "topic", "left").select(
-        "commit_id", "topic", "at", "ts", (F.coalesce("n_messages", F.lit(0)) - F.col("one_so_far")).alias("n_before"),
+        "commit_id", "topic", "ts", F.col("one_so_far").alias("place"), F.coalesce("n_messages", F.lit(0)).alias("n_messages"),
         F.col("produced_so_far").alias("oldest"))
     # Messages read before they were published, by clocks that disagree: they were taken off, but never counted.
-    ahead = down.where("one = 1 and produced > committed_so_far").select(
-        "topic", F.col("at").alias("message_at"), F.col("produced").alias("message_ts"))
-    early = positions.join(ahead, "topic").where("message_at < at and message_ts > ts").groupBy("commit_id").agg(F.count("*").alias("n_early"))
-    lag = F.col("n_published") - F.col("n_before") + F.coalesce("n_early", F.lit(0))
+    ahead = down.where("one = 1 and produced > committed_so_far").select("topic", "ts", "one", F.col("one_so_far").alias("place"))
+    early = _read_early(ahead, positions)
+    lag = F.col("n_published") - (F.col("n_messages") - F.col("place")) + F.coalesce("n_early", F.lit(0))
     waited = F.floor((F.unix_micros("ts") - F.unix_micros("oldest")) / 1_000_000)
     lags = positions.join(published, "commit_id").join(early, "commit_id", "left").select(
         "commit_id", lag.alias("lag"), F.when(lag > 0, waited).otherwise(0).alias("wait_s"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import re
 
 import pytest
 
@@ -48,6 +49,13 @@ def test_lag_with_clocks_that_disagree(spark, tmp_path):
                      ["group_id", "topic", "day"])
 
 
+def test_positions_are_not_paired_with_messages(spark, sf001, capsys):
+    """No join compares rows of a topic that share nothing else, so work does not grow with their pairs."""
+    diagnosis.feed_lag_daily(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "Join [topic#" in plan and not re.search(r"Join \[topic#\d+\], .* [<>]=? ", plan)
+
+
 def test_constant_differences_are_no_drift(spark, tmp_path):
     """Three made-up sensors: one is off by 5, one drifts by half a degree a day, and the
     site as a whole changes from day to day."""
