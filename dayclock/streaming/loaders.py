@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,9 +147,15 @@ def start_metric_loader(spark: SparkSession, feed: str | DataFrame, roster: Data
         table.seed(store_rows)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        writes, set_aside = metric_writes(feed_rows(df), roster)
-        write_partition(set_aside, f"{out_dir}/set_aside/batch={batch_id}")
-        table.merge(writes, batch_id)
+        # Stored and set-aside rows come from the same lines, which are read and parsed once.
+        # On disk they take no memory from the merge.
+        parsed = feed_rows(df).drop("produced_ts").persist(StorageLevel.DISK_ONLY)
+        try:
+            writes, set_aside = metric_writes(parsed, roster)
+            write_partition(set_aside, f"{out_dir}/set_aside/batch={batch_id}")
+            table.merge(writes, batch_id)
+        finally:
+            parsed.unpersist()
 
     return table, (feed_stream(spark, feed, ["max", "min", "sum", "avg"], max_files_per_trigger).writeStream
                    .foreachBatch(batch).option("checkpointLocation", f"{out_dir}/_checkpoints/metrics")

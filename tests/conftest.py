@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def data_root() -> str:
@@ -49,3 +50,15 @@ def odd_dir() -> str:
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="dayclock-run-")
+
+
+@pytest.fixture()
+def reads(spark):
+    """A count, and a function that passes a text column on and counts how often a row is read."""
+    count = spark.sparkContext.accumulator(0)
+
+    def look(text):
+        count.add(1)
+        return text
+
+    return count, F.udf(look)

@@ -9,9 +9,10 @@ import shutil
 import pyarrow.parquet as pq
 
 from dayclock.plans import store
-from dayclock.sources.tables import RESULT_LINES, table_path
+from dayclock.sources.tables import RESULT_LINES, ROSTER, table_path
 from dayclock.streaming import rolling
 from dayclock.streaming.feeds import TopicReader, merge_runs, resume_all
+from dayclock.streaming.loaders import load_metric_feeds
 
 
 def _split_feed(src_dir: str, dst_dir: str, parts: int, reverse: bool) -> str:
@@ -86,3 +87,23 @@ def test_delivered_offsets_are_kept_as_runs(spark, tmp_path, monkeypatch):
     assert len(delivered) == len(set(delivered)) and set(delivered) == sent
     runs = merge_runs(reader.runs.rows(8)).collect()
     assert sum(r.hi - r.lo + 1 for r in runs) == len(sent) and len(runs) == 2 + 9
+
+
+def test_each_feed_line_is_read_once(spark, tmp_path, reads):
+    """Made-up lines, some without text, repeated or of an unknown sensor, into a new and a filled table."""
+    count, look = reads
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    roster = spark.createDataFrame([("sensor_1", "a", "m", 900, None, None), (None, "a", "m", 900, None, None)], ROSTER)
+    first = [(1, "max", None, "sensor_1,100,5"), (1, "max", None, "sensor_1,100,5"), (2, "max", None, None),
+             (3, "min", None, "sensor_2,100,5"), (None, "avg", None, "sensor_1,100,4")]
+    second = [(4, "max", None, "sensor_1,100,6"), (5, "sum", None, "sensor_1,later,6")]
+    for number, lines in enumerate([first, second], 1):
+        spark.createDataFrame(lines, RESULT_LINES).coalesce(1).write.mode("append").parquet(feed)
+        stream = spark.readStream.schema(RESULT_LINES).parquet(feed).withColumn("line", look("line"))
+        table = load_metric_feeds(spark, stream, roster, out)
+        assert count.value == len(first) + (number - 1) * len(second)
+    assert _rows(table.read().select("sensor_id", "metric", "epoch_s", "value", "feed_offset")) == [
+        ("sensor_1", "avg", 100, 4.0, None), ("sensor_1", "max", 100, 6.0, 4)]
+    assert _rows(spark.read.parquet(f"{out}/set_aside").select("topic", "feed_offset", "line", "reason")) == [
+        ("max", 2, None, "missing_field"), ("min", 3, "sensor_2,100,5", "unregistered_sensor"),
+        ("sum", 5, "sensor_1,later,6", "bad_timestamp")]
