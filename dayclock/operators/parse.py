backfill_windows: read and parse the message history once

Symptom: a backfill read the whole message history seven times and parsed it six times: for the closing arrivals, the day windows, the clock of late readings (four times) and the rejected lines.
Evidence: 26,672,496 rows read for 3,800,000 messages; six of the seven scans ran the line pattern again.
Fix: the parsed history is kept on disk until all three outputs are written, without the lines of accepted readings. readings_of takes messages that are already parsed and doesn't parse them again.
Effect: at 1 GB of input CPU 1108 -> 648 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 7.68 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 378 -> 378 MB; at 6 GB of input CPU 4281 -> 2374 s, shuffle 5.79 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 25.39 -> 46.09 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1020 -> 638 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 7.68 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 378 -> 378 MB.

@@ -90,10 +90,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def valid_readings(parsed: DataFrame) -> DataFrame:
-    """Accepted readings: seq, sensor_id, epoch_s, event_time, value."""
+def valid_readings(parsed: DataFrame, *further: str) -> DataFrame:
+    """Accepted readings: seq, sensor_id, epoch_s, event_time, value and the columns ``further``."""
     return parsed.where(F.col("error").isNull()).select(
-        "seq", "sensor_id", "epoch_s", "event_time", "value"
+        "seq", "sensor_id", "epoch_s", "event_time", "value", *further
     )
 
 
@@ -102,8 +102,11 @@ def readings_of(messages: DataFrame, *further: str) -> DataFrame:
     columns ``further``.
 
     Only the line pattern and the seconds cast decide validity, so the
-    filter Catalyst pushes below the projection stays cheap.
+    filter Catalyst pushes below the projection stays cheap. Messages that went through
+    ``parse_messages`` before are not parsed again.
     """
+    if "error" in messages.columns:
+        return valid_readings(messages, *further)
     staged = _typed_fields(messages).where(F.col("_gate") & F.col("_epoch").isNotNull())
     return staged.select(
         "seq",

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from dayclock.plans import daily, feeds, jobs, readings_views
+from dayclock.sources.tables import MESSAGES
 from tests import golden
 
 
@@ -91,3 +92,18 @@ def test_hourly_windows_judge_lateness_per_hour(spark, stream_dir):
     rows = daily.hourly_window_summary(spark, stream_dir).collect()
     # Row 3 (01:30) arrives after row 2 (02:00) closed the 01:00 hour.
     assert all(r.max_epoch_s != 1647390600 for r in rows)
+
+
+def test_backfill_reads_the_history_once(spark, tmp_path, reads, monkeypatch):
+    """Made-up messages: one without text, one that comes twice, one too short, one late."""
+    count, look = reads
+    lines = [(1, "a|86400|1"), (1, "a|86400|1"), (2, None), (3, "a|b"), (4, "a|172800|2"), (5, "b|90000|7"), (6, "a|172900|nan")]
+    messages = spark.createDataFrame([(seq, None, line) for seq, line in lines], MESSAGES).withColumn("line", look("line"))
+    monkeypatch.setattr(jobs.tables, "messages", lambda spark, data_dir: messages)
+    out = str(tmp_path)
+    days = jobs.backfill_windows(spark, "", out).select("sensor_id", "n", "min_value", "sum_value", "closed").orderBy("window_start")
+    assert repr([tuple(r) for r in days.collect()]) == "[('a', 2, 1.0, 2.0, True), ('a', 2, 2.0, nan, False)]"
+    assert [tuple(r) for r in spark.read.parquet(f"{out}/late").select("seq", "sensor_id", "clock_s").collect()] == [(5, "b", 172800)]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/rejects").collect()) == [
+        (2, None, "missing_field"), (3, "a|b", "missing_field")]
+    assert count.value == len(lines)
