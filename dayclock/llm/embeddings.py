op5_embedding_groups: search close pairs in a flat array

Symptom: comparing vectors took most of the CPU of the query, nearly all of it in Python workers.
Evidence: the stage that compares chunks took 40 of the run's task seconds. Timed alone on one core, np.nonzero on the matrix of a tile took more time than the product that filled it.
Fix: pairs within budget are found in the flattened matrix, for which numpy has a fast path. They are the same pairs in the same order.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 327 -> 230 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 9493 -> 4580 s, shuffle 39.67 -> 39.67 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 135 -> 107 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 444 -> 328 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 69 -> 70 MB.

@@ -99,7 +99,9 @@ def close_pairs(x: np.ndarray, y: np.ndarray, budget: float) -> Iterator[tuple[n
         for j in range(0, len(y), TILE):
             near = x[i:i + TILE] @ y[j:j + TILE].T
             near -= yy[None, j:j + TILE]
-            a, b = np.nonzero(near >= (xx[i:i + TILE] - budget / 2 - 1e-5)[:, None])
+            found = near >= (xx[i:i + TILE] - budget / 2 - 1e-5)[:, None]
+            # Few pairs are found, and numpy searches a flat array many times faster than a matrix.
+            a, b = np.divmod(np.flatnonzero(found), found.shape[1])
             yield a + i, b + j
 
 

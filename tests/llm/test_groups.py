@@ -6,6 +6,7 @@ import math
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from dayclock.llm import embeddings, near_duplicates
@@ -128,6 +129,16 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, wide):
     assert sorted(map(tuple, found)) == sorted((i, count[i], of[i], of[i] == i) for i, _ in rows)
 
 
+def test_close_pairs_of_uneven_tiles(monkeypatch):
+    monkeypatch.setattr(embeddings, "TILE", 4)
+    values = np.random.default_rng(3).normal(size=(17, 2))
+    x, y = values[:10], values[7:]
+    found = [pair for i, j in embeddings.close_pairs(x, y, 0.5) for pair in zip(i.tolist(), j.tolist())]
+    near = ((x[:, None] - y[None])**2).sum(axis=2) <= 0.5
+    assert sorted(found) == list(zip(*map(np.ndarray.tolist, np.nonzero(near))))
+    assert not any(len(i) for i, _ in embeddings.close_pairs(x, y[:0], 0.5))
+
+
 def test_vector_links_of_an_empty_table(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert embeddings.vector_links(Workspace(spark, "test"), empty).count() == 0
