op5_embedding_groups: two blocks where cells can't separate the vectors

Symptom: on evenly spread vectors the subspace join compared all pairs four times, once in each block.
Evidence: comparing chunks still took 26 of the run's task seconds. Timed on 8,000 of the vectors, two larger blocks took 0.14 s and passed 9,108 candidates on to the exact check; four took 0.23 s and passed 27,311.
Fix: where a block of four has no coordinate wide enough for cells, the rotated coordinates are dealt into two blocks. Vectors with only two wide directions now get cells as well. The links found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 327 -> 230 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 9493 -> 4580 s, shuffle 39.67 -> 39.67 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 135 -> 107 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 444 -> 328 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 69 -> 70 MB.

@@ -9,7 +9,8 @@ own, and what any block finds is verified on the whole vectors.
 A block is joined by cells of its widest coordinates. Where no coordinate is wide against
 the budget, as with evenly spread random vectors, cells can't separate anything. Then all
 vectors meet, cut into chunks, and only the block distance prunes. As every pair meets
-there, the other blocks are joined in the same place, and each vector moves once.
+there, the other blocks are joined in the same place, and each vector moves once. Each
+block then costs a comparison of all pairs, so there are only two, which also prune better.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from dayclock.llm.components import components
 from dayclock.llm.near_duplicates import joined
 
 BLOCKS = 4
+#: Blocks where cells can't separate the vectors.
+WIDE_BLOCKS = 2
 #: Coordinates of a block that may carry its cells.
 CELL_AXES = 3
 #: Vectors from which the rotation is fitted. It decides how much is pruned, not what is found.
@@ -65,10 +68,13 @@ def fit_subspaces(sample: np.ndarray, least_cosine: float) -> Subspaces:
     """Principal directions of ``sample``, dealt in turn so that all blocks spread alike."""
     spread, directions = np.linalg.eigh(np.cov(sample.T) + 1e-12 * np.eye(sample.shape[1]))
     order = np.argsort(-spread)
-    dealt = [order[b::BLOCKS] for b in range(min(BLOCKS, len(order)))]
-    share = np.array([spread[d].sum() for d in dealt])
-    budgets = (2 - 2 * least_cosine + SLACK) * share / share.sum()
-    axes = [int((np.sqrt(spread[d[:CELL_AXES]]) > 2 * np.sqrt(t)).sum()) for d, t in zip(dealt, budgets)]
+    for blocks in (BLOCKS, WIDE_BLOCKS):
+        dealt = [order[b::blocks] for b in range(min(blocks, len(order)))]
+        share = np.array([spread[d].sum() for d in dealt])
+        budgets = (2 - 2 * least_cosine + SLACK) * share / share.sum()
+        axes = [int((np.sqrt(spread[d[:CELL_AXES]]) > 2 * np.sqrt(t)).sum()) for d, t in zip(dealt, budgets)]
+        if all(axes):
+            break
     return Subspaces([directions[:, d] for d in dealt], budgets, axes)
 
 

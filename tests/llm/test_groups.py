@@ -107,10 +107,11 @@ def test_bounds_keep_similar_pairs(percent):
         assert given_up < 1e-4
 
 
-@pytest.mark.parametrize("wide", [1, 20])  # 20: three wide directions, so that cells come into play
-def test_vector_links_equal_brute_force(spark, monkeypatch, wide):
+# With two or four wide directions, each of as many blocks has cells.
+@pytest.mark.parametrize("wide, directions", [(1, 3), (20, 3), (50, 2), (50, 4)])
+def test_vector_links_equal_brute_force(spark, monkeypatch, wide, directions):
     rng = random.Random(5)
-    base = [[rng.gauss(0, 1) * (wide if j < 3 else 1) for j in range(12)] for _ in range(12)]
+    base = [[rng.gauss(0, 1) * (wide if j < directions else 1) for j in range(12)] for _ in range(12)]
     rows = [(i, [x + rng.gauss(0, 1) * noise for x in base[i % 12]])
             for i in range(120) for noise in [rng.choice([0, 0.1, 0.3, 0.5])]]
     odd = [None, [], [0.0] * 12, [float("nan")] * 12, [float("inf")] + [1.0] * 11, [None] + [1.0] * 11,
@@ -129,6 +130,15 @@ def test_vector_links_equal_brute_force(spark, monkeypatch, wide):
     assert sorted(map(tuple, found)) == sorted((i, count[i], of[i], of[i] == i) for i, _ in rows)
 
 
+@pytest.mark.parametrize("wide, blocks, cells", [(0, 2, False), (2, 2, True), (4, 4, True)])
+def test_few_blocks_where_cells_do_not_separate(wide, blocks, cells):
+    spread = np.where(np.arange(12) < wide, 50, 1)
+    spaces = embeddings.fit_subspaces(embeddings.unit(np.random.default_rng(3).normal(size=(5000, 12)) * spread), 0.9)
+    assert len(spaces.blocks) == blocks and all(spaces.axes) == cells
+    together = np.hstack(spaces.blocks)
+    assert np.allclose(together @ together.T, np.eye(12)) and sum(spaces.budgets) >= 2 - 2 * 0.9
+
+
 def test_close_pairs_of_uneven_tiles(monkeypatch):
     monkeypatch.setattr(embeddings, "TILE", 4)
     values = np.random.default_rng(3).normal(size=(17, 2))
